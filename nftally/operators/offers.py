@@ -88,3 +88,26 @@ def distinct_projects(offers: DataFrame) -> DataFrame:
     """Every (issuer, taxon) seen in the feed, tracked or not."""
     return (offers.filter(F.col("issuer").isNotNull() & F.col("taxon").isNotNull())
             .select("issuer", "taxon").distinct())
+
+
+# DuckDB reference queries for the offer-level jobs.
+OFFER_CURRENT_STATE_SQL = """
+SELECT offer_index, tx_hash, account, nft_token_id, issuer, taxon, is_sell_offer, currency, amount_issuer, date,
+       TRY_CAST(trim(amount) AS DECIMAL(38,6)) AS amount_value, xrp_amount, accept_offer_hash, cancel_offer_hash,
+       CASE WHEN accept_offer_hash IS NOT NULL THEN 'accepted'
+            WHEN cancel_offer_hash IS NOT NULL THEN 'cancelled' ELSE 'open' END AS status,
+       seq AS last_seq
+FROM (SELECT *, row_number() OVER (PARTITION BY offer_index ORDER BY seq DESC) AS rn
+      FROM offers WHERE offer_index IS NOT NULL)
+WHERE rn = 1
+"""
+
+NATIVE_AMOUNT_FILL_SQL = """
+SELECT offer_index, currency,
+       CASE WHEN xrp_amount IS NULL AND currency = '' THEN TRY_CAST(trim(amount) AS DECIMAL(38,6))
+            ELSE xrp_amount END AS xrp_amount,
+       (xrp_amount IS NULL AND currency = '' AND TRY_CAST(trim(amount) AS DECIMAL(38,6)) IS NOT NULL) AS filled
+FROM (SELECT *, row_number() OVER (PARTITION BY offer_index ORDER BY seq DESC) AS rn
+      FROM offers WHERE offer_index IS NOT NULL)
+WHERE rn = 1
+"""
