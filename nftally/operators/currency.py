@@ -59,7 +59,7 @@ FROM unpriced u LEFT JOIN quotes q ON q.request_key = u.code || '.' || u.amount_
 
 CURRENCY_RATE_REFRESH_SQL = f"""
 WITH {GOOD_QUOTES_SQL},
-cur AS (SELECT currency, arg_min(amount_issuer, seq) AS issuer FROM offers WHERE currency <> '' GROUP BY currency)
+cur AS (SELECT currency, arg_min_null(amount_issuer, seq) AS issuer FROM offers WHERE currency <> '' GROUP BY currency)
 SELECT c.currency, c.issuer,
        CAST(coalesce(round(CAST(q.rate AS DECIMAL(38,10)), 4), 0) AS DECIMAL(12,4)) AS xrp_amount,
        TIMESTAMP '2024-01-31 00:00:00' AS last_updated

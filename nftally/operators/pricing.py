@@ -48,7 +48,7 @@ GROUP BY nft_token_id, issuer, taxon
 
 TOKEN_BURNS_SQL = """
 token_burns AS (
-  SELECT nft_token_id, arg_max(hash, (date, hash)) AS burn_offer_hash
+  SELECT nft_token_id, arg_max_null(hash, (date, hash)) AS burn_offer_hash
   FROM burns GROUP BY nft_token_id)"""
 
 BURN_MARKING_SQL = f"""
