@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nftally.constants import RUN_HOUR
+from nftally.constants import HISTORY_HOURS, HOUR, RUN_HOUR
 from nftally.functions import ledger as fx
 from nftally.operators import offers as off
-from nftally.operators import pricing, sales
+from nftally.operators import backfill, pricing, sales
 from nftally.sources.tables import Tables
 
 
@@ -76,3 +76,18 @@ def price_summary_merge(spark: SparkSession, root: str,
     before = t.offers.filter(F.col("written_at") < fx.lit_ts(previous_cutoff))
     previous = pricing.token_prices(off.current_offers(before), t.denylist)
     return pricing.merge_price_summary(previous, token_price_summary(spark, root))
+
+
+def issuer_price_history(spark: SparkSession, root: str, as_of: datetime = RUN_HOUR,
+                         hours: int = HISTORY_HOURS) -> DataFrame:
+    """Issuer prices for each of the ``hours`` hours ending at ``as_of``, as each hour's run saw the feed."""
+    t = Tables(spark, root)
+    first = int(as_of.timestamp()) - (hours - 1) * HOUR
+    return backfill.issuer_price_history(t.offers, t.burns, t.denylist, t.registry, first, hours)
+
+
+def sales_history(spark: SparkSession, root: str, as_of: datetime = RUN_HOUR, hours: int = HISTORY_HOURS) -> DataFrame:
+    """All-time sales count for each of the ``hours`` hours ending at ``as_of``, as each hour saw it."""
+    t = Tables(spark, root)
+    first = int(as_of.timestamp()) - (hours - 1) * HOUR
+    return sales.hourly_sales_history(t.accepts, t.offers, first, hours)

@@ -118,3 +118,50 @@ def test_sales_history_against_duckdb(spark, sf001):
     compare(got, sf001, sales.SALES_HISTORY_SQL)
     values = [r.sales for r in got.orderBy("hour").collect()]
     assert values == sorted(values) and len(values) == 720
+
+
+def test_issuer_price_history_against_brute_force(spark, sf001, odd):
+    from nftally.operators import backfill
+    for root in (sf001, odd):
+        compare(summaries.issuer_price_history(spark, root), root, backfill.ISSUER_PRICE_HISTORY_SQL)
+
+
+def test_dyadic_cover_is_exact(spark):
+    from pyspark.sql import functions as F
+    from nftally.operators.backfill import dyadic_blocks
+    pairs = [(a, b) for a in range(0, 40) for b in range(a + 1, 41)] + [(0, 720), (5, 719), (511, 513)]
+    df = spark.createDataFrame(pairs, "a long, b long")
+    got = df.select("a", "b", F.inline(dyadic_blocks(F.col("a"), F.col("b"), 10))).collect()
+    cover = {}
+    for r in got:
+        cover.setdefault((r.a, r.b), []).append(range(r.i * 2 ** r.l, (r.i + 1) * 2 ** r.l))
+    for a, b in pairs:
+        hours = sorted(h for blk in cover[(a, b)] for h in blk)
+        assert hours == list(range(a, b)), (a, b)
+        assert len(cover[(a, b)]) <= 2 * 10
+
+
+def test_history_late_image_and_burn(spark):
+    from datetime import datetime, timezone
+    from nftally.operators import backfill
+    h0 = int(datetime(2024, 1, 1, tzinfo=timezone.utc).timestamp())
+
+    def at(hour, minute=0):
+        return datetime.fromtimestamp(h0 + hour * 3600 + minute * 60, tz=timezone.utc)
+
+    offers = spark.createDataFrame([
+        ("o1", 2, at(0, 5), "t", "rI", 1, True, "50", "", None, None, None),
+        ("o1", 1, at(2, 0), "t", "rI", 1, True, "10", "", None, None, None),   # late, older image: ignored
+        ("o1", 3, at(3, 30), "t", "rI", 1, True, "40", "", None, None, None),  # price cut at hour 3
+        ("o2", 4, at(1, 0), "t", "rI", 1, False, "20", "", None, None, None),
+        ("o2", 5, at(4, 0), "t", "rI", 1, False, "20", "", None, "A", None),   # bid accepted at hour 4
+    ], "offer_index string, seq long, written_at timestamp, nft_token_id string, issuer string, taxon long,"
+       " is_sell_offer boolean, amount string, currency string, xrp_amount decimal(38,6),"
+       " accept_offer_hash string, cancel_offer_hash string")
+    burns = spark.createDataFrame([("t", at(6, 10))], "nft_token_id string, written_at timestamp")
+    denylist = spark.createDataFrame([], "offer_index string")
+    registry = spark.createDataFrame([("rI",)], "issuer_account string")
+    got = {int(r.hour.replace(tzinfo=timezone.utc).timestamp() - h0) // 3600: (r.floor_price, r.max_buy_offer)
+           for r in backfill.issuer_price_history(offers, burns, denylist, registry, h0, 8).collect()}
+    assert got == {0: (50.0, 0.0), 1: (50.0, 20.0), 2: (50.0, 20.0), 3: (40.0, 20.0), 4: (40.0, 0.0),
+                   5: (40.0, 0.0)}
