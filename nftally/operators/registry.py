@@ -21,6 +21,20 @@ SELECT sheet_row, issuer_account AS issuer, {TRIM_SQL.format(c='project_name')}
 FROM registry
 """
 
+PROJECT_PROFILES_SQL = f"""
+WITH f AS (
+  SELECT issuer_account AS issuer, {TRIM_SQL.format(c='arg_min_null(project_name, sheet_row)')} AS name,
+         arg_min_null(website_url, sheet_row) AS website,
+         {HANDLE_SQL.format(c='arg_min_null(twitter_url, sheet_row)')} AS handle
+  FROM registry GROUP BY issuer_account),
+img AS (SELECT lower(username) AS h, arg_max_null(profile_image_url,
+                 (strptime(created_at, '%Y-%m-%dT%H:%M:%S.%gZ'), tweet_id)) AS url
+        FROM tweets WHERE profile_image_url IS NOT NULL GROUP BY 1)
+SELECT f.issuer, f.name, f.website, f.handle, coalesce(replace(img.url, 'normal', '400x400'), '') AS logo_url,
+       coalesce(replace(img.url, 'normal', '1500x500'), '') AS banner_url, false AS promoted
+FROM f LEFT JOIN img ON img.h = lower(f.handle)
+"""
+
 
 def first_registry_rows(registry: DataFrame) -> DataFrame:
     """Per issuer the row with the smallest ``sheet_row``: it decides the taxon filter and profile."""

@@ -38,14 +38,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, state tables and lineage cuts live there so that they
-    survive the loss of any executor.  The setting is read from the session; it is
-    an error to run a job that needs it without one.
+    survive the loss of any executor.  The setting is read from the session; when
+    it is unset, a folder under the session's warehouse directory is used.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        # Without the setting, fall back to the session's warehouse, the shared table location.
+        value = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_nftally_checkpoints"
     return value.rstrip("/")
 
 
