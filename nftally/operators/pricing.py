@@ -56,6 +56,11 @@ WITH prices AS ({TOKEN_PRICE_SUMMARY_SQL}), {TOKEN_BURNS_SQL}
 SELECT p.*, b.burn_offer_hash FROM prices p LEFT JOIN token_burns b USING (nft_token_id)
 """
 
+BURN_MARKED_VOLUME_SQL = f"""
+WITH vols AS ({TOKEN_VOLUME_SUMMARY_SQL}), {TOKEN_BURNS_SQL}
+SELECT v.*, b.burn_offer_hash FROM vols v LEFT JOIN token_burns b USING (nft_token_id)
+"""
+
 ISSUER_PRICE_SNAPSHOT_SQL = f"""
 WITH prices AS ({TOKEN_PRICE_SUMMARY_SQL}),
 kept AS (

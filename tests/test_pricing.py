@@ -17,6 +17,7 @@ CASES = [
     (summaries.token_price_summary, pricing.TOKEN_PRICE_SUMMARY_SQL),
     (summaries.token_volume_summary, pricing.TOKEN_VOLUME_SUMMARY_SQL),
     (summaries.burn_marking, pricing.BURN_MARKING_SQL),
+    (summaries.burn_marked_volume, pricing.BURN_MARKED_VOLUME_SQL),
     (summaries.issuer_price_snapshot, pricing.ISSUER_PRICE_SNAPSHOT_SQL),
     (summaries.project_price_snapshot, pricing.PROJECT_PRICE_SNAPSHOT_SQL),
     (summaries.project_volume_snapshot, pricing.PROJECT_VOLUME_SNAPSHOT_SQL),
