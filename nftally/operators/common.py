@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nftally.session import cut_lineage
+
 
 def _cols(cs) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
@@ -33,11 +35,14 @@ def ordered_positions(df: DataFrame, group: Sequence[str], order: Sequence[Colum
     The rows are range partitioned on the group and order columns together, so a
     group that holds a large share of all rows is spread over several partitions.
     Each partition numbers its own slice of a group, and the slice offsets come from
-    a small aggregate of slice sizes per (group, partition).  ``order`` must make
-    the order total for the numbering to be deterministic.
+    a small aggregate of slice sizes per (group, partition).  The sliced rows are
+    checkpointed once, so both uses see the same slices even if an executor is lost.
+    ``order`` must make the order total for the numbering to be deterministic.
     """
     order = _cols(order)
-    ranged = df.repartitionByRange(*_cols(group), *order).withColumn("_slice", F.spark_partition_id())
+    # Slice ids come from a sampled range partitioning; materialize them once so the
+    # numbering and the slice sizes below read the same slices.
+    ranged = cut_lineage(df.repartitionByRange(*_cols(group), *order).withColumn("_slice", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_slice", *group).orderBy(*order)))
     sizes = local.groupBy(*group, "_slice").agg(F.max("_local").alias("_size"))

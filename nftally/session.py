@@ -58,3 +58,16 @@ def output_root(spark: SparkSession) -> str:
     else a folder under the checkpoint root."""
     value = spark.conf.get("nftally.output.dir", None)
     return value.rstrip("/") if value else f"{checkpoint_root(spark)}/published"
+
+
+def cut_lineage(df):
+    """Materialize ``df`` once with a reliable checkpoint in the shared checkpoint folder.
+
+    Used where two branches of a plan must see exactly the same rows, for example
+    partition ids assigned after a sampled range partitioning.  The session's
+    checkpoint folder is used; it is set from :func:`checkpoint_root` only when unset.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{checkpoint_root(df.sparkSession)}/lineage")
+    return df.checkpoint(eager=True)
