@@ -223,3 +223,18 @@ def period_change(series: DataFrame) -> DataFrame:
         out += [diff.alias(f"{name}_diff"), fx.chart_ratio(diff, base, 0.01).alias(f"{name}_ratio"),
                 fx.sign_int(diff).alias(f"{name}_direction")]
     return bases.select(*out)
+
+
+def clean_snapshot(snapshot: DataFrame, style: str = "lower", keep_without_handle: bool = False) -> DataFrame:
+    """Normalize a read snapshot: header case (``"lower"`` or ``"title"``), names without
+    surrounding white space, and rows without a handle dropped unless asked to keep them."""
+    def rename(c: str) -> str:
+        return c.lower() if style == "lower" else "_".join(part.capitalize() for part in c.split("_"))
+
+    out = snapshot.toDF(*[rename(c) for c in snapshot.columns])
+    name_col, handle_col = rename("name"), rename("twitter")
+    if name_col in out.columns:
+        out = out.withColumn(name_col, fx.strip_white_space(name_col))
+    if not keep_without_handle and handle_col in out.columns:
+        out = out.filter(F.col(handle_col).isNotNull() & (F.col(handle_col) != ""))
+    return out

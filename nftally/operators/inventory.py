@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nftally import schemas
 from nftally.operators.registry import first_registry_rows
 
 TOKEN_INVENTORY_FLATTEN_SQL = """
@@ -113,8 +112,3 @@ def flatten_inventory_documents(documents: DataFrame) -> DataFrame:
         F.col("Owner").alias("owner"), F.col("Taxon").alias("taxon"), F.col("Sequence").alias("sequence"),
         F.col("TransferFee").alias("transfer_fee"), F.col("Flags").alias("flags"), F.col("URI").alias("uri"))
 
-
-def read_inventory_documents(spark, path: str) -> DataFrame:
-    """Landed inventory JSON documents with an explicit schema; case-sensitive field names."""
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    return spark.read.schema(schemas.INVENTORY_DOC).option("multiLine", "true").json(path)

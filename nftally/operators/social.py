@@ -164,3 +164,27 @@ def rolling_social(ingested: DataFrame, as_of: datetime, points: int = 169, wind
     frame = Window.orderBy("x").rangeBetween(-(window_hours - 1) * HOUR, 0)
     rolled = dense.select("x", *[F.sum(m).over(frame).cast("long").alias(m) for m in measures])
     return rolled.filter(F.col("x") >= start)
+
+
+def flatten_timelines(users: DataFrame, posts: DataFrame, handles: DataFrame, as_of: datetime,
+                      lookback_days: int = 8) -> DataFrame:
+    """Fetched user and timeline documents to per-post activity rows.
+
+    ``users`` holds ``{id, username, profile_image_url}``, ``posts`` holds
+    ``{id, author_id, created_at, public_metrics{retweet_count, like_count}}`` and
+    ``handles`` the distinct handles of the previous hour's snapshot (column
+    ``handle``).  Posts of those handles in ``[as_of - lookback, as_of]`` become rows
+    with the columns of :func:`tweet_ingest`.
+    """
+    wanted = handles.select(F.lower("handle").alias("_h")).distinct()
+    people = users.join(wanted, F.lower(users["username"]) == F.col("_h"), "left_semi").select(
+        F.col("id").alias("author_id"), "username", "profile_image_url")
+    ts = fx.tweet_time("created_at")
+    rows = posts.join(people, "author_id").filter(
+        ts.between(fx.lit_ts(as_of - timedelta(days=lookback_days)), fx.lit_ts(as_of)))
+    rt = F.coalesce(F.col("public_metrics.retweet_count"), F.lit(0))
+    likes = F.coalesce(F.col("public_metrics.like_count"), F.lit(0))
+    return rows.select(
+        F.col("id").try_cast("long").alias("tweet_id"), F.unix_seconds(ts).alias("timestamp"),
+        F.col("username").alias("user_name"), F.lit(1).cast("long").alias("tweets"), rt.alias("retweets"),
+        likes.alias("likes"), (F.lit(1) + rt + likes).alias("social_activity"), "profile_image_url")

@@ -1,6 +1,6 @@
 """Sinks and the hourly publishing run.
 
-Hourly products are written under ``hour=<YYYY-MM-DD-HH>`` partitions with
+Hourly products are written under ``hour_key=<YYYY-MM-DD-HH>`` partitions with
 dynamic partition overwrite, so a rerun replaces exactly its hour and leaves the
 others.  Charts go to ``latest/`` and to ``history/<unix hour>/``.  Stored summary
 tables are written as numbered versions: a new version is written next to the old
@@ -28,12 +28,12 @@ def hour_key_of(as_of: datetime) -> str:
 
 
 def write_hour(df: DataFrame, folder: str, as_of: datetime, fmt: str = "json", partition_by=()) -> str:
-    """Write ``df`` under ``folder/hour=<key>``, replacing only that hour (and its sub-partitions)."""
+    """Write ``df`` under ``folder/hour_key=<key>``, replacing only that hour (and its sub-partitions)."""
     out = df.withColumn("hour_key", F.lit(hour_key_of(as_of)))
     writer = (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("hour_key", *partition_by))
     if fmt == "csv":
-        writer.option("header", "true").csv(folder)
+        _csv_options(writer).csv(folder)
     else:
         writer.option("ignoreNullFields", "false").json(folder)
     return folder
@@ -55,8 +55,14 @@ def publish_latest_history(df: DataFrame, folder: str, name: str, as_of: datetim
     return latest, history
 
 
+def _csv_options(writer):
+    """Header row, and text kept exactly: the CSV writer would otherwise trim surrounding spaces."""
+    return (writer.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false"))
+
+
 def write_csv(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    _csv_options(df.write.mode("overwrite")).csv(path)
     return path
 
 
