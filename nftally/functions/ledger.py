@@ -19,7 +19,7 @@ __all__ = [
     "col_of", "ledger_unix", "ledger_timestamp", "unix_hour", "hour_floor", "hour_key", "parse_hour_key",
     "lit_ts", "drops_to_xrp", "amount_number", "offer_value", "is_hex_currency", "decode_currency",
     "ticker_key", "handle_from_url", "strip_white_space", "direction", "sign_int", "percent_change",
-    "chart_ratio", "accepted_offer_id", "offer_status", "tweet_time",
+    "chart_ratio", "accepted_offer_id", "offer_status", "tweet_time", "seconds_to_millis",
 ]
 
 # Unicode white space plus the ASCII separators 0x1C-0x1F, which text tools treat as space too.
@@ -149,3 +149,8 @@ def offer_status(accept="accept_offer_hash", cancel="cancel_offer_hash") -> Colu
 def tweet_time(c) -> Column:
     """Post time text like ``2024-01-02T03:04:05.000Z`` as a timestamp."""
     return F.to_timestamp(col_of(c), "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
+
+
+def seconds_to_millis(c) -> Column:
+    """Chart x values in milliseconds, for products published in that unit."""
+    return (col_of(c) * 1000).cast("long")

@@ -164,6 +164,16 @@ def sales_series(spark: SparkSession, root: str, as_of: datetime = RUN_HOUR) ->
     return ser.sales_series(Tables(spark, root).sales_hours, as_of)
 
 
+def sales_chart(spark: SparkSession, root: str, as_of: datetime = RUN_HOUR) -> DataFrame:
+    """The sales chart: the 168-hour series with its day (last 24 points) and week views,
+    and the change figures of the series (``x`` in milliseconds, as charts publish it)."""
+    series = ser.sales_series(Tables(spark, root).sales_hours, as_of).select(
+        F.lit("sales").alias("metric"), "x", F.col("y").cast("double").alias("y"))
+    views = col.last_points(series, sizes=(24, 168)).select(
+        "metric", F.when(F.col("n") == 24, "day").otherwise("week").alias("view"), "n", "x", "y")
+    return views.join(col.period_change(series), "metric", "left").withColumn("x", fx.seconds_to_millis("x"))
+
+
 def snapshot_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Published project price objects by hour, issuer and taxon."""
     return ser.snapshot_manifest(Tables(spark, root).project_hours)

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from nftally.constants import RUN_HOUR
 from nftally.functions import ledger as fx
+from nftally.operators import leaderboard as lb
 from nftally.operators import pricing
+from nftally.operators import snapshots as snap
 from nftally.operators.common import upsert
 from nftally.plans import hourly_jobs, summaries
 from nftally.session import output_root
@@ -96,6 +98,20 @@ def upsert_stored(spark: SparkSession, folder: str, updates: DataFrame, key, set
     return spark.read.schema(updates.schema).parquet(path)
 
 
+def publish_profiles(profiles: DataFrame, folder: str) -> str:
+    """Publish one JSON profile record per issuer under ``folder/issuer=<account>``; a rerun replaces them."""
+    (profiles.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("ignoreNullFields", "false")
+     .partitionBy("issuer").json(folder))
+    return folder
+
+
+def publish_leaderboard(spark: SparkSession, root: str, folder: str, as_of: datetime = RUN_HOUR) -> tuple[str, str]:
+    """The leaderboard as nested JSON records with explicit nulls, to ``latest`` and ``history``."""
+    board = hourly_jobs.leaderboard(spark, root, as_of)
+    return publish_latest_history(lb.nested_json(board).select(F.from_json("json", board.schema).alias("r"))
+                                  .select("r.*"), folder, "leaderboard", as_of)
+
+
 def hourly_state_publish(spark: SparkSession, root: str, out: str | None = None,
                          as_of: datetime = RUN_HOUR) -> DataFrame:
     """The hourly run: refresh the stored summaries, then publish every hourly product under one hour.
@@ -121,11 +137,16 @@ def hourly_state_publish(spark: SparkSession, root: str, out: str | None = None,
         "supply": hourly_jobs.issuer_supply_snapshot(spark, root, as_of),
         "sales": summaries.sales_total_snapshot(spark, root, as_of),
     }
+    written = {}
     for name, df in products.items():
         write_hour(df, f"{out}/{name}", as_of)
-    snapshot = hourly_jobs.collection_snapshot(spark, root, as_of)
+        written[name] = spark.read.schema(df.schema).json(f"{out}/{name}/hour_key={hour_key_of(as_of)}")
+    # The snapshot is built from the products just published, not recomputed from the ledger.
+    snapshot = snap.collection_snapshot(written["issuer_prices"], written["supply"], written["project_volume"],
+                                        t.registry)
     write_hour(snapshot, f"{out}/snapshot", as_of, fmt="csv")
-    write_hour(hourly_jobs.collection_price_sidecar(spark, root, as_of), f"{out}/snapshot_prices", as_of, fmt="csv")
+    write_hour(snap.price_sidecar(snapshot), f"{out}/snapshot_prices", as_of, fmt="csv")
+    publish_profiles(hourly_jobs.project_profiles(spark, root), f"{out}/profiles")
     hk = hour_key_of(as_of)
     counts = [spark.read.json(f"{out}/{name}/hour_key={hk}").select(F.lit(name).alias("product"))
               for name in products]

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import json
 import os
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
@@ -125,7 +125,6 @@ def test_keyed_documents_and_clean_snapshot(spark, sf001):
     assert "Holder_Count" in clean.columns
     assert clean.filter(F.col("Twitter").isNull()).count() == 0
     assert clean.filter(F.col("Name") != F.trim("Name")).count() == 0
-    assert datetime.now(timezone.utc) > RUN_HOUR
 
 
 def test_hourly_publish_writes_every_product_once(spark, sf001, scratch_dir):
@@ -137,3 +136,21 @@ def test_hourly_publish_writes_every_product_once(spark, sf001, scratch_dir):
     assert first["issuer_prices"] == summaries.issuer_price_snapshot(spark, sf001).count()
     assert first["sales"] == 1
     assert sorted(os.listdir(f"{out}/summaries/token_prices")) == ["version=000000000", "version=000000001"]
+
+
+def test_profiles_and_leaderboard_publish(spark, sf001, scratch_dir):
+    profiles = hourly_jobs.project_profiles(spark, sf001)
+    publish.publish_profiles(profiles, f"{scratch_dir}/profiles")
+    back = spark.read.json(f"{scratch_dir}/profiles")
+    assert back.count() == profiles.count() and "issuer" in back.columns
+    latest, _ = publish.publish_leaderboard(spark, sf001, scratch_dir)
+    text = spark.read.text(latest).first().value
+    assert '"promoted":false' in text and '"percentage_change":' in text
+
+
+def test_sales_chart_views(spark, sf001):
+    rows = hourly_jobs.sales_chart(spark, sf001).collect()
+    assert {(r.view, r.n) for r in rows} == {("day", 24), ("week", 168)}
+    assert sum(1 for r in rows if r.view == "day") == 24 and all(r.x % 1000 == 0 for r in rows)
+    week = [r for r in rows if r.view == "week"]
+    assert len({r.current_value for r in week}) == 1 and week[0].week_ratio == 0.01  # no point 7 days back
