@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,25 +70,27 @@ def write_csv(df: DataFrame, path: str) -> str:
 
 
 def write_version(df: DataFrame, folder: str, version: int) -> str:
-    """Write one numbered version of a stored table."""
+    """Write one numbered version of a stored table, then record it in the table's commit log.
+
+    A version becomes visible only once its row is in ``folder/commits``, after its
+    data is written, so readers never see a half-written version.
+    """
     path = f"{folder}/version={version:09d}"
     df.write.mode("overwrite").parquet(path)
+    df.sparkSession.range(1).select(F.lit(version).cast("long").alias("version")).write.mode("append").parquet(
+        f"{folder}/commits")
     return path
 
 
 def read_latest_version(spark: SparkSession, folder: str, schema) -> tuple[DataFrame | None, int]:
     """The greatest committed version of a stored table and its number (``None, -1`` if none)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    try:
+        latest = spark.read.schema("version long").parquet(f"{folder}/commits").agg(F.max("version")).first()[0]
+    except AnalysisException:
         return None, -1
-    versions = sorted(int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(path)
-                      if s.getPath().getName().startswith("version=")
-                      and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
-    if not versions:
+    if latest is None:
         return None, -1
-    return spark.read.schema(schema).parquet(f"{folder}/version={versions[-1]:09d}"), versions[-1]
+    return spark.read.schema(schema).parquet(f"{folder}/version={latest:09d}"), latest
 
 
 def upsert_stored(spark: SparkSession, folder: str, updates: DataFrame, key, set_cols) -> DataFrame:

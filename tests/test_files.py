@@ -76,7 +76,7 @@ def test_stored_upsert_versions(spark, scratch_dir):
     merged = publish.upsert_stored(spark, f"{scratch_dir}/prices", second, key, cols)
     assert {r.nft_token_id: (r.floor_price, r.max_buy_offer) for r in merged.collect()} == {
         "a": (None, 5.0), "b": (2.0, 2.0)}
-    assert sorted(os.listdir(f"{scratch_dir}/prices")) == ["version=000000000", "version=000000001"]
+    assert sorted(os.listdir(f"{scratch_dir}/prices")) == ["commits", "version=000000000", "version=000000001"]
 
 
 def test_key_list_tsv(spark, scratch_dir):
@@ -135,7 +135,7 @@ def test_hourly_publish_writes_every_product_once(spark, sf001, scratch_dir):
     assert first["snapshot"] == first["snapshot_prices"] == hourly_jobs.collection_snapshot(spark, sf001).count()
     assert first["issuer_prices"] == summaries.issuer_price_snapshot(spark, sf001).count()
     assert first["sales"] == 1
-    assert sorted(os.listdir(f"{out}/summaries/token_prices")) == ["version=000000000", "version=000000001"]
+    assert sorted(os.listdir(f"{out}/summaries/token_prices")) == ["commits", "version=000000000", "version=000000001"]
 
 
 def test_profiles_and_leaderboard_publish(spark, sf001, scratch_dir):
