@@ -44,6 +44,13 @@ FROM agg
 """
 
 
+PROJECT_PRICE_HISTORY_SQL = ISSUER_PRICE_HISTORY_SQL.split("agg AS")[0] + """agg AS (
+  SELECT h, issuer, taxon, coalesce(min(f), 0) AS f, coalesce(max(b), 0) AS b FROM kept GROUP BY ALL)
+SELECT timezone('UTC', h) AS hour, issuer, taxon, f AS floor_price, (f + b) / 2 AS mid_price
+FROM agg
+"""
+
+
 def hour_index(ts, first_hour: int) -> Column:
     """Index of the first hourly run that sees a row landed at ``ts`` (0 for anything earlier)."""
     return F.greatest(F.floor((F.unix_seconds(ts) - F.lit(first_hour)) / HOUR), F.lit(0)).cast("long")
@@ -94,10 +101,10 @@ def dyadic_blocks(start: Column, end: Column, levels: int) -> Column:
     return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(levels - 1)), per_level))
 
 
-def issuer_price_history(offers: DataFrame, burns: DataFrame, denylist: DataFrame, registry: DataFrame,
-                         first_hour: int, hours: int) -> DataFrame:
-    """The issuer price snapshot of every hour ``first_hour + k`` hours, ``0 <= k < hours``,
-    computed on the feed, burns as landed before the end of that hour."""
+def hourly_price_blocks(offers: DataFrame, burns: DataFrame, denylist: DataFrame, registry: DataFrame,
+                        first_hour: int, hours: int, keys) -> DataFrame:
+    """Lowest ask and highest bid over open offers of unburnt tracked tokens, per ``keys``
+    and run hour index ``h``, for every hour in which at least one such offer is open."""
     levels = max(1, hours.bit_length())
     feed = offers.join(denylist.select("offer_index").distinct(), "offer_index", "left_anti")
     states = state_intervals(feed, first_hour, hours).filter(
@@ -109,19 +116,34 @@ def issuer_price_history(offers: DataFrame, burns: DataFrame, denylist: DataFram
             .filter(F.col("start") < F.col("end"))
             .join(tracked, "issuer", "left_semi"))
     v = fx.offer_value()
-    blocks = live.select("issuer", F.inline(dyadic_blocks(F.col("start"), F.col("end"), levels)),
+    blocks = live.select(*keys, F.inline(dyadic_blocks(F.col("start"), F.col("end"), levels)),
                          F.when(F.col("is_sell_offer") & (v != 0), v).alias("ask"),
                          F.when(~F.col("is_sell_offer"), v).alias("bid"))
-    per_block = blocks.groupBy("issuer", "l", "i").agg(
-        F.min("ask").alias("ask"), F.max("bid").alias("bid"))
-    spark = offers.sparkSession
-    grid = spark.range(hours).select(F.col("id").alias("h"), F.explode(F.sequence(F.lit(0), F.lit(levels - 1)))
-                                     .alias("l")).withColumn("i", F.expr("shiftright(h, l)"))
-    per_hour = (per_block.join(F.broadcast(grid), ["l", "i"])
-                .groupBy("h", "issuer").agg(F.min("ask").cast("double").alias("floor_price"),
-                                            F.max("bid").cast("double").alias("max_buy_offer")))
-    hour_col = F.timestamp_seconds(F.lit(first_hour) + F.col("h") * HOUR)
-    return issuer_prices_by_hour(per_hour, hour_col)
+    per_block = blocks.groupBy(*keys, "l", "i").agg(F.min("ask").alias("ask"), F.max("bid").alias("bid"))
+    grid = offers.sparkSession.range(hours).select(
+        F.col("id").alias("h"), F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("l")).withColumn(
+        "i", F.expr("shiftright(h, l)"))
+    return (per_block.join(F.broadcast(grid), ["l", "i"])
+            .groupBy("h", *keys).agg(F.min("ask").cast("double").alias("floor_price"),
+                                     F.max("bid").cast("double").alias("max_buy_offer")))
+
+
+def issuer_price_history(offers: DataFrame, burns: DataFrame, denylist: DataFrame, registry: DataFrame,
+                         first_hour: int, hours: int) -> DataFrame:
+    """The issuer price snapshot of every hour ``first_hour + k`` hours, ``0 <= k < hours``,
+    computed on the feed, burns as landed before the end of that hour."""
+    per_hour = hourly_price_blocks(offers, burns, denylist, registry, first_hour, hours, ["issuer"])
+    return issuer_prices_by_hour(per_hour, F.timestamp_seconds(F.lit(first_hour) + F.col("h") * HOUR))
+
+
+def project_price_history(offers: DataFrame, burns: DataFrame, denylist: DataFrame, registry: DataFrame,
+                          first_hour: int, hours: int) -> DataFrame:
+    """The project price snapshot (floor and mid, NULLs to 0 before the mid) of every hour."""
+    per_hour = hourly_price_blocks(offers, burns, denylist, registry, first_hour, hours, ["issuer", "taxon"])
+    f = F.coalesce("floor_price", F.lit(0.0))
+    b = F.coalesce("max_buy_offer", F.lit(0.0))
+    return per_hour.select(F.timestamp_seconds(F.lit(first_hour) + F.col("h") * HOUR).alias("hour"), "issuer",
+                           "taxon", f.alias("floor_price"), ((f + b) / 2).alias("mid_price"))
 
 
 def issuer_prices_by_hour(per_hour: DataFrame, hour_col: Column) -> DataFrame:

@@ -86,6 +86,14 @@ def issuer_price_history(spark: SparkSession, root: str, as_of: datetime = RUN_H
     return backfill.issuer_price_history(t.offers, t.burns, t.denylist, t.registry, first, hours)
 
 
+def project_price_history(spark: SparkSession, root: str, as_of: datetime = RUN_HOUR,
+                          hours: int = HISTORY_HOURS) -> DataFrame:
+    """Project floor and mid for each of the ``hours`` hours ending at ``as_of``, as each hour's run saw the feed."""
+    t = Tables(spark, root)
+    first = int(as_of.timestamp()) - (hours - 1) * HOUR
+    return backfill.project_price_history(t.offers, t.burns, t.denylist, t.registry, first, hours)
+
+
 def sales_history(spark: SparkSession, root: str, as_of: datetime = RUN_HOUR, hours: int = HISTORY_HOURS) -> DataFrame:
     """All-time sales count for each of the ``hours`` hours ending at ``as_of``, as each hour saw it."""
     t = Tables(spark, root)

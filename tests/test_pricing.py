@@ -125,6 +125,7 @@ def test_issuer_price_history_against_brute_force(spark, sf001, odd):
     from nftally.operators import backfill
     for root in (sf001, odd):
         compare(summaries.issuer_price_history(spark, root), root, backfill.ISSUER_PRICE_HISTORY_SQL)
+        compare(summaries.project_price_history(spark, root), root, backfill.PROJECT_PRICE_HISTORY_SQL)
 
 
 def test_dyadic_cover_is_exact(spark):
