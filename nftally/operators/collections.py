@@ -188,19 +188,20 @@ def last_points(series: DataFrame, sizes=(24, 168, 672)) -> DataFrame:
     """
     order = Window.partitionBy("metric").orderBy(F.desc("x"))
     ranked = series.withColumn("_rn", F.row_number().over(order))
+    extra = [c for c in series.columns if c not in ("metric", "x", "y")]
     return (ranked.withColumn("n", F.explode(F.array(*[F.lit(n) for n in sizes])))
-            .filter(F.col("_rn") <= F.col("n")).select("metric", "n", "x", "y"))
+            .filter(F.col("_rn") <= F.col("n")).select("metric", "n", "x", "y", *extra))
 
 
 def last_hours(series: DataFrame, views) -> DataFrame:
     """Points a whole number of hours, fewer than ``n``, before each series' last point; gaps skipped."""
-    last = series.groupBy("metric").agg(F.max("x").alias("_last"))
+    last = F.max("x").over(Window.partitionBy("metric"))
     wanted = F.array(*[F.struct(F.lit(m).alias("m"), F.lit(n).alias("n")) for m, n in views])
     age = F.col("_last") - F.col("x")
-    return (series.join(last, "metric").withColumn("_v", F.explode(wanted))
+    return (series.withColumn("_last", last).withColumn("_v", F.explode(wanted))
             .filter(F.col("_v.m") == F.col("metric")).withColumn("n", F.col("_v.n"))
             .filter((age >= 0) & (F.pmod(age, F.lit(HOUR)) == 0) & (F.floor(age / HOUR) < F.col("n")))
-            .select("metric", "n", "x", "y"))
+            .select("metric", "n", "x", "y", *[c for c in series.columns if c not in ("metric", "x", "y")]))
 
 
 def period_change(series: DataFrame) -> DataFrame:
@@ -209,9 +210,9 @@ def period_change(series: DataFrame) -> DataFrame:
     The chart ratio is ``diff / (base * 100)``, 0.01 for a zero base; day figures are
     NULL without a point exactly 24 hours back.
     """
-    last = series.groupBy("metric").agg(F.max("x").alias("_last"))
     x, y = F.col("x"), F.col("y")
-    bases = series.join(last, "metric").groupBy("metric").agg(
+    # The last point per metric is a window over that metric's points (one per hour).
+    bases = series.withColumn("_last", F.max("x").over(Window.partitionBy("metric"))).groupBy("metric").agg(
         F.max_by("y", "x").alias("current_value"),
         F.max(F.when(x == F.col("_last") - DAY, y)).alias("day_base"),
         F.coalesce(F.max(F.when(x == F.col("_last") - WEEK, y)), F.lit(0.0)).alias("week_base"),
@@ -238,3 +239,25 @@ def clean_snapshot(snapshot: DataFrame, style: str = "lower", keep_without_handl
     if not keep_without_handle and handle_col in out.columns:
         out = out.filter(F.col(handle_col).isNotNull() & (F.col(handle_col) != ""))
     return out
+
+
+CHANGE_COLUMNS = ["current_value"] + [f"{p}_{m}" for p in ("day", "week", "all")
+                                      for m in ("diff", "ratio", "direction")]
+
+
+def with_period_change(series: DataFrame) -> DataFrame:
+    """Each point with its metric's change figures (as :func:`period_change`) as columns,
+    computed with windows over the metric's points instead of a join."""
+    w = Window.partitionBy("metric")
+    x, y = F.col("x"), F.col("y")
+    based = (series.withColumn("_last", F.max("x").over(w))
+             .withColumn("current_value", F.max_by("y", "x").over(w))
+             .withColumn("day_base", F.max(F.when(x == F.col("_last") - DAY, y)).over(w))
+             .withColumn("week_base", F.coalesce(F.max(F.when(x == F.col("_last") - WEEK, y)).over(w), F.lit(0.0)))
+             .withColumn("all_base", F.min_by("y", "x").over(w)))
+    for name in ["day", "week", "all"]:
+        base = F.col(f"{name}_base")
+        diff = F.col("current_value") - base
+        based = based.withColumns({f"{name}_diff": diff, f"{name}_ratio": fx.chart_ratio(diff, base, 0.01),
+                                   f"{name}_direction": fx.sign_int(diff)})
+    return based.select("metric", "x", "y", *CHANGE_COLUMNS)

@@ -138,14 +138,14 @@ def market_series(spark: SparkSession, root: str, as_of: datetime = RUN_HOUR) ->
     Views: the full market cap series (``view = 'all'``), its last 24, 168 and 672
     points, and the holder and supply series cut to whole hours before the last point.
     """
-    series = col.long_series(market_totals(spark, root, as_of))
+    series = col.with_period_change(col.long_series(market_totals(spark, root, as_of)))
+    rest = col.CHANGE_COLUMNS
     full = series.filter(F.col("metric") == "market_cap").select(
-        "metric", F.lit("all").alias("view"), F.lit(720).alias("n"), "x", "y")
+        "metric", F.lit("all").alias("view"), F.lit(720).alias("n"), "x", "y", *rest)
     points = col.last_points(series.filter(F.col("metric") == "market_cap")).select(
-        "metric", F.lit("points").alias("view"), "n", "x", "y")
-    hours = col.last_hours(series, MARKET_VIEWS).select("metric", F.lit("hours").alias("view"), "n", "x", "y")
-    views = full.unionByName(points).unionByName(hours)
-    return views.join(col.period_change(series), "metric", "left")
+        "metric", F.lit("points").alias("view"), "n", "x", "y", *rest)
+    hours = col.last_hours(series, MARKET_VIEWS).select("metric", F.lit("hours").alias("view"), "n", "x", "y", *rest)
+    return full.unionByName(points).unionByName(hours)
 
 
 def project_floor_series(spark: SparkSession, root: str, as_of: datetime = RUN_HOUR) -> DataFrame:
@@ -167,11 +167,11 @@ def sales_series(spark: SparkSession, root: str, as_of: datetime = RUN_HOUR) ->
 def sales_chart(spark: SparkSession, root: str, as_of: datetime = RUN_HOUR) -> DataFrame:
     """The sales chart: the 168-hour series with its day (last 24 points) and week views,
     and the change figures of the series (``x`` in milliseconds, as charts publish it)."""
-    series = ser.sales_series(Tables(spark, root).sales_hours, as_of).select(
-        F.lit("sales").alias("metric"), "x", F.col("y").cast("double").alias("y"))
-    views = col.last_points(series, sizes=(24, 168)).select(
-        "metric", F.when(F.col("n") == 24, "day").otherwise("week").alias("view"), "n", "x", "y")
-    return views.join(col.period_change(series), "metric", "left").withColumn("x", fx.seconds_to_millis("x"))
+    series = col.with_period_change(ser.sales_series(Tables(spark, root).sales_hours, as_of).select(
+        F.lit("sales").alias("metric"), "x", F.col("y").cast("double").alias("y")))
+    views = col.last_points(series, sizes=(24, 168))
+    return views.select("metric", F.when(F.col("n") == 24, "day").otherwise("week").alias("view"), "n",
+                        fx.seconds_to_millis("x").alias("x"), "y", *col.CHANGE_COLUMNS)
 
 
 def snapshot_manifest(spark: SparkSession, root: str) -> DataFrame:

@@ -150,3 +150,10 @@ def test_hour_key_round_trip(spark):
     r = df.select(fx.hour_key("t").alias("k")).select("k", fx.parse_hour_key("k").alias("h")).first()
     assert r.k == "2024-01-02-03" and r.h == datetime(2024, 1, 2, 3)
     assert F is not None
+
+
+def test_window_change_figures_equal_aggregate(spark, sf001):
+    from tests.oracle import assert_same
+    series = col.long_series(jobs.market_totals(spark, sf001))
+    per_row = col.with_period_change(series).select("metric", *col.CHANGE_COLUMNS).distinct()
+    assert_same(per_row, col.period_change(series).toPandas())
