@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from nftally.constants import DAY, HOUR, WEEK
 from nftally.functions import ledger as fx
+from nftally.operators.common import ordered_positions
 
 PRICE_COLUMNS = ["pricexrp", "floor_price_xrp", "mid_price_xrp", "max_buy_offer_xrp"]
 PAIRED_COLUMNS = ["holder_count", "market_cap"] + PRICE_COLUMNS
@@ -148,13 +149,18 @@ def change_metrics(pairs: DataFrame) -> DataFrame:
 
 def rank_by_market_cap(collection_hours: DataFrame, registry: DataFrame, as_of: datetime) -> DataFrame:
     """Tracked issuers at ``as_of`` ranked 1..N by market cap (NULL last, ties by issuer);
-    ``id`` is the 0-based position in issuer order.  The windows see one row per issuer."""
+    ``id`` is the 0-based position in issuer order.
+
+    Both numberings are global orders over all issuers; they are computed with
+    range-partitioned slices, so the number of issuers is not limited by one task.
+    """
     rows = (distinct_snapshots(collection_hours.filter(F.col("hour") == fx.lit_ts(as_of)))
-            .join(registry.select(F.col("issuer_account").alias("issuer")).distinct(), "issuer", "left_semi"))
-    return rows.select(
-        "issuer",
-        (F.row_number().over(Window.orderBy("issuer")) - 1).cast("int").alias("id"),
-        F.row_number().over(Window.orderBy(F.desc_nulls_last("market_cap"), "issuer")).cast("int").alias("rank"))
+            .join(registry.select(F.col("issuer_account").alias("issuer")).distinct(), "issuer", "left_semi")
+            .select("issuer", "market_cap"))
+    by_issuer = ordered_positions(rows.select("issuer"), [], [F.asc("issuer")], "id")
+    by_cap = ordered_positions(rows, [], [F.desc_nulls_last("market_cap"), F.asc("issuer")], "rank")
+    return by_issuer.join(by_cap.select("issuer", "rank"), "issuer").select(
+        "issuer", (F.col("id") - 1).cast("int").alias("id"), F.col("rank").cast("int").alias("rank"))
 
 
 def market_totals(collection_hours: DataFrame, as_of: datetime, hours: int = 720) -> DataFrame:

@@ -16,8 +16,6 @@ JOBS = sorted(((m.__name__.rsplit(".", 1)[1], name, fn) for m in MODULES
                for name, fn in inspect.getmembers(m, inspect.isfunction)
                if fn.__module__ == m.__name__ and list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]),
               key=lambda x: (x[0], x[1]))
-# The ordered-positions helper materializes its slices, so its plan starts from a checkpoint.
-MATERIALIZING = {"account_activity", "account_holdings"}
 
 
 def plan_text(df) -> str:
@@ -29,8 +27,6 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("module,name,job", JOBS, ids=[f"{m}.{n}" for m, n, _ in JOBS])
 def test_plan_is_jvm_only_and_pairs_nothing(spark, sf0001, module, name, job):
-    if name in MATERIALIZING:
-        pytest.skip("materializes an intermediate result when planned")
     text = plan_text(job(spark, sf0001))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text, f"{name}: {bad}"
