@@ -157,3 +157,35 @@ def test_window_change_figures_equal_aggregate(spark, sf001):
     series = col.long_series(jobs.market_totals(spark, sf001))
     per_row = col.with_period_change(series).select("metric", *col.CHANGE_COLUMNS).distinct()
     assert_same(per_row, col.period_change(series).toPandas())
+
+
+def test_leaderboard_fields_equal_their_sources(spark, sf001):
+    board = {r["project"]["issuer"]: r for r in jobs.leaderboard(spark, sf001).collect()}
+    metrics = {r.issuer: r for r in jobs.change_metrics(spark, sf001).collect()}
+    ranks = {r.issuer: r for r in jobs.rank_by_market_cap(spark, sf001).collect()}
+    score = {r.issuer: r for r in jobs.social_score(spark, sf001).collect()}
+    totals = {r.handle: r for r in jobs.social_totals(spark, sf001).collect()}
+    profiles = {r.issuer: r for r in jobs.project_profiles(spark, sf001).collect()}
+    assert board
+    for issuer, row in board.items():
+        m, k, s, p = metrics[issuer], ranks[issuer], score[issuer], profiles[issuer]
+        assert (row["id"], row["rank"]) == (k.id, k.rank)
+        assert row["price_xrp"]["value"] == row["pricexrp"]["value"] == m.price_xrp
+        assert row["floor_price_xrp"]["percentage_change"] == m.floor_pct
+        assert row["market_cap"]["direction_of_change"] == m.market_cap_direction
+        assert row["holder_count"]["value"] == m.holders
+        assert (row["social_activity"]["value"], row["social_activity"]["percentage"]) == (s.value, s.percentage)
+        t = totals.get(s.handle)
+        assert row["tweets"] == (t.tweets if t else 0) and row["likes"] == (t.likes if t else 0)
+        assert row["project"]["logo_url"] == p.logo_url and row["project"]["promoted"] is False
+
+
+def test_market_series_views_equal_view_queries(spark, sf001):
+    from tests.oracle import assert_same
+    series = jobs.market_series(spark, sf001)
+    points = series.filter("view = 'points'").select("n", "x", "y")
+    assert_same(points, jobs.market_last_points(spark, sf001).toPandas())
+    hours = series.filter("view = 'hours'").select("metric", "n", "x", "y")
+    assert_same(hours, jobs.market_last_hours(spark, sf001).toPandas())
+    full = series.filter("view = 'all'").select("x", "y")
+    assert_same(full, jobs.market_totals(spark, sf001).selectExpr("x", "market_cap AS y").toPandas())
