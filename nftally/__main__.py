@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+from datetime import datetime
 
 from nftally.plans import hourly_jobs, offer_jobs, ownership_jobs, publish, stream_jobs, summaries
 from nftally.session import build_session
@@ -37,6 +38,7 @@ def main(argv=None) -> None:
     run.add_argument("--tables", required=True, help="folder holding offers.parquet, accepts.parquet, ...")
     run.add_argument("--out", required=True, help="folder to write the result to (replaced)")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
+    run.add_argument("--as-of", help="run hour as ISO time with offset, e.g. 2024-01-30T23:00:00+00:00")
     args = parser.parse_args(argv)
     table = jobs()
     if args.command == "list":
@@ -44,7 +46,13 @@ def main(argv=None) -> None:
             print(f"{name:28s} {(inspect.getdoc(fn) or '').splitlines()[0]}")
         return
     spark = build_session()
-    result = table[args.job](spark, args.tables)
+    job = table[args.job]
+    kwargs = {}
+    if args.as_of:
+        if "as_of" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} has no run hour")
+        kwargs["as_of"] = datetime.fromisoformat(args.as_of)
+    result = job(spark, args.tables, **kwargs)
     writer = result.write.mode("overwrite")
     if args.format == "csv":
         writer.option("header", "true").csv(args.out)
