@@ -36,7 +36,7 @@ def main(argv=None) -> None:
     run = sub.add_parser("run", help="run one job and write its result")
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="folder holding offers.parquet, accepts.parquet, ...")
-    run.add_argument("--out", required=True, help="folder to write the result to (replaced)")
+    run.add_argument("--out", required=True, help="new folder to write the result to (must not exist)")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     run.add_argument("--as-of", help="run hour as ISO time with offset, e.g. 2024-01-30T23:00:00+00:00")
     args = parser.parse_args(argv)
@@ -53,7 +53,7 @@ def main(argv=None) -> None:
             parser.error(f"{args.job} has no run hour")
         kwargs["as_of"] = datetime.fromisoformat(args.as_of)
     result = job(spark, args.tables, **kwargs)
-    writer = result.write.mode("overwrite")
+    writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer.option("header", "true").csv(args.out)
     elif args.format == "json":

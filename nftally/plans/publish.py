@@ -1,17 +1,17 @@
 """Sinks and the hourly publishing run.
 
-Hourly products are written under ``hour_key=<YYYY-MM-DD-HH>`` partitions with
-dynamic partition overwrite, so a rerun replaces exactly its hour and leaves the
-others.  Charts go to ``latest/`` and to ``history/<unix hour>/``.  Stored summary
-tables are written as numbered versions: a new version is written next to the old
-one and readers take the greatest, so no plan overwrites a path it reads.
+Everything is written once into a new folder and made visible through a commit
+table (:class:`nftally.sources.committed.CommittedFolder`): hourly products per
+``hour_key=<YYYY-MM-DD-HH>``, charts under ``latest/`` and
+``history/<unix hour>/``, stored summaries as numbered versions.  A rerun commits
+a new version that readers take instead, so it replaces its hour or table
+without deleting anything, and no plan overwrites a path it reads.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +23,7 @@ from nftally.operators import snapshots as snap
 from nftally.operators.common import upsert
 from nftally.plans import hourly_jobs, summaries
 from nftally.session import output_root
+from nftally.sources.committed import CommittedFolder
 from nftally.sources.tables import Tables
 
 
@@ -30,82 +31,72 @@ def hour_key_of(as_of: datetime) -> str:
     return as_of.strftime("%Y-%m-%d-%H")
 
 
+JSON_OPTIONS = {"ignoreNullFields": "false"}
+# Header row, and text kept exactly: the CSV writer would otherwise trim surrounding spaces.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def _options(fmt: str) -> dict:
+    return CSV_OPTIONS if fmt == "csv" else JSON_OPTIONS if fmt == "json" else {}
+
+
 def write_hour(df: DataFrame, folder: str, as_of: datetime, fmt: str = "json", partition_by=()) -> str:
-    """Write ``df`` under ``folder/hour_key=<key>``, replacing only that hour (and its sub-partitions)."""
-    out = df.withColumn("hour_key", F.lit(hour_key_of(as_of)))
-    writer = (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("hour_key", *partition_by))
-    if fmt == "csv":
-        _csv_options(writer).csv(folder)
-    else:
-        writer.option("ignoreNullFields", "false").json(folder)
-    return folder
+    """Publish ``df`` as hour ``as_of`` of ``folder``; a rerun commits a new version that replaces it."""
+    return CommittedFolder(df.sparkSession, folder).write(df, f"hour_key={hour_key_of(as_of)}", fmt,
+                                                          _options(fmt), partition_by)
+
+
+def read_hours(spark: SparkSession, folder: str, hour_keys: list[str], fmt: str = "json", schema=None
+               ) -> DataFrame | None:
+    """The published versions of the given hours, with column ``hour_key``."""
+    return CommittedFolder(spark, folder).read([f"hour_key={k}" for k in hour_keys], fmt, schema, _options(fmt))
 
 
 def write_hourly_partitions(df: DataFrame, folder: str, hour_col: str = "hour") -> str:
-    """Write a backfill as one partition per hour; rerunning an hour replaces that partition only."""
-    (df.withColumn("hour_key", fx.hour_key(hour_col)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("hour_key").parquet(folder))
-    return folder
+    """Publish a backfill as one version per hour; rerunning hours replaces just those hours."""
+    return CommittedFolder(df.sparkSession, folder).write_partitioned(
+        df.withColumn("hour_key", fx.hour_key(hour_col)), "hour_key")
 
 
 def publish_latest_history(df: DataFrame, folder: str, name: str, as_of: datetime) -> tuple[str, str]:
-    """Write a chart product to ``latest/<name>`` and ``history/<unix hour>/<name>``."""
-    latest = f"{folder}/latest/{name}"
-    history = f"{folder}/history/{int(as_of.timestamp())}/{name}"
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(latest)
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(history)
+    """Publish a chart product as the latest ``name`` and under ``history/<unix hour>/<name>``."""
+    latest = CommittedFolder(df.sparkSession, f"{folder}/latest").write(df, name, "json", JSON_OPTIONS)
+    history = CommittedFolder(df.sparkSession, f"{folder}/history").write(
+        df, f"{int(as_of.timestamp())}/{name}", "json", JSON_OPTIONS)
     return latest, history
 
 
-def _csv_options(writer):
-    """Header row, and text kept exactly: the CSV writer would otherwise trim surrounding spaces."""
-    return (writer.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false"))
-
-
 def write_csv(df: DataFrame, path: str) -> str:
-    _csv_options(df.write.mode("overwrite")).csv(path)
+    """Write ``df`` as CSV with a header to a new folder (an existing one is an error)."""
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return path
 
 
-def write_version(df: DataFrame, folder: str, version: int) -> str:
-    """Write one numbered version of a stored table, then record it in the table's commit log.
-
-    A version becomes visible only once its row is in ``folder/commits``, after its
-    data is written, so readers never see a half-written version.
-    """
-    path = f"{folder}/version={version:09d}"
-    df.write.mode("overwrite").parquet(path)
-    df.sparkSession.range(1).select(F.lit(version).cast("long").alias("version")).write.mode("append").parquet(
-        f"{folder}/commits")
-    return path
+def write_version(df: DataFrame, folder: str, version: int | None = None) -> str:
+    """Commit the next version of a stored table (``version`` is informational)."""
+    return CommittedFolder(df.sparkSession, folder).write(df, "table")
 
 
 def read_latest_version(spark: SparkSession, folder: str, schema) -> tuple[DataFrame | None, int]:
-    """The greatest committed version of a stored table and its number (``None, -1`` if none)."""
-    try:
-        latest = spark.read.schema("version long").parquet(f"{folder}/commits").agg(F.max("version")).first()[0]
-    except AnalysisException:
+    """The latest committed version of a stored table and its number (``None, -1`` if none)."""
+    latest = CommittedFolder(spark, folder).latest().filter(F.col("key") == "table").collect()
+    if not latest:
         return None, -1
-    if latest is None:
-        return None, -1
-    return spark.read.schema(schema).parquet(f"{folder}/version={latest:09d}"), latest
+    return spark.read.schema(schema).parquet(latest[0].path), latest[0].version
 
 
 def upsert_stored(spark: SparkSession, folder: str, updates: DataFrame, key, set_cols) -> DataFrame:
     """Upsert into a stored table: the next version holds the merge of the latest one and ``updates``."""
-    current, version = read_latest_version(spark, folder, updates.schema)
+    current, _ = read_latest_version(spark, folder, updates.schema)
     merged = updates if current is None else upsert(current, updates, key, set_cols)
-    path = write_version(merged, folder, version + 1)
+    path = write_version(merged, folder)
     return spark.read.schema(updates.schema).parquet(path)
 
 
 def publish_profiles(profiles: DataFrame, folder: str) -> str:
-    """Publish one JSON profile record per issuer under ``folder/issuer=<account>``; a rerun replaces them."""
-    (profiles.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("ignoreNullFields", "false")
-     .partitionBy("issuer").json(folder))
-    return folder
+    """Publish the profile records, one JSON folder per issuer; a rerun commits a new version."""
+    return CommittedFolder(profiles.sparkSession, folder).write(profiles, "profiles", "json", JSON_OPTIONS,
+                                                                ("issuer",))
 
 
 def publish_leaderboard(spark: SparkSession, root: str, folder: str, as_of: datetime = RUN_HOUR) -> tuple[str, str]:
@@ -141,20 +132,20 @@ def hourly_state_publish(spark: SparkSession, root: str, out: str | None = None,
         "sales": summaries.sales_total_snapshot(spark, root, as_of),
     }
     written = {}
+    hk = hour_key_of(as_of)
     for name, df in products.items():
         write_hour(df, f"{out}/{name}", as_of)
-        written[name] = spark.read.schema(df.schema).json(f"{out}/{name}/hour_key={hour_key_of(as_of)}")
+        written[name] = read_hours(spark, f"{out}/{name}", [hk], "json", df.schema).drop("hour_key")
     # The snapshot is built from the products just published, not recomputed from the ledger.
     snapshot = snap.collection_snapshot(written["issuer_prices"], written["supply"], written["project_volume"],
                                         t.registry)
     write_hour(snapshot, f"{out}/snapshot", as_of, fmt="csv")
     write_hour(snap.price_sidecar(snapshot), f"{out}/snapshot_prices", as_of, fmt="csv")
     publish_profiles(hourly_jobs.project_profiles(spark, root), f"{out}/profiles")
-    hk = hour_key_of(as_of)
-    counts = [spark.read.json(f"{out}/{name}/hour_key={hk}").select(F.lit(name).alias("product"))
+    counts = [read_hours(spark, f"{out}/{name}", [hk], "json").select(F.lit(name).alias("product"))
               for name in products]
-    counts += [spark.read.option("header", "true").csv(f"{out}/{name}/hour_key={hk}")
-               .select(F.lit(name).alias("product")) for name in ("snapshot", "snapshot_prices")]
+    counts += [read_hours(spark, f"{out}/{name}", [hk], "csv").select(F.lit(name).alias("product"))
+               for name in ("snapshot", "snapshot_prices")]
     manifest = counts[0]
     for c in counts[1:]:
         manifest = manifest.unionByName(c)

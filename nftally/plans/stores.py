@@ -1,9 +1,9 @@
 """Maintenance of stored tables: each job reads the latest committed version of its
 table, applies one step and commits the next version.
 
-Versions live side by side (``version=N``) and become visible through the table's
-commit log, so a job never overwrites the data it reads and a failed run leaves
-the previous version in place.  Rerunning a step on its own output changes nothing.
+Versions are written once into new folders and become visible through the
+table's commit table, so a job never overwrites the data it reads and a failed
+run leaves the previous version in place.  Rerunning a step on its own output changes nothing.
 """
 
 from __future__ import annotations
@@ -24,9 +24,7 @@ from nftally.sources.tables import Tables
 
 
 def _commit(spark: SparkSession, folder: str, df: DataFrame) -> DataFrame:
-    _, version = read_latest_version(spark, folder, df.schema)
-    path = write_version(df, folder, version + 1)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(write_version(df, folder))
 
 
 def _latest(spark: SparkSession, folder: str, like: DataFrame) -> DataFrame | None:

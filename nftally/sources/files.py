@@ -2,9 +2,9 @@
 key lists and the listing of published objects.
 
 Readers declare their schema.  Hourly files keep their hour in the path
-(``hour_key=YYYY-MM-DD-HH`` folders); partition discovery turns it into a column
-and a filter on it prunes whole folders, so reading "the last N hours" never lists
-or opens the others.
+(``hour_key=YYYY-MM-DD-HH`` folders); partition discovery turns it into a column.
+Reading "the last N hours" of published output opens only those hours' committed
+folders; for plain landed folders the filter on the column prunes the others.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from nftally import schemas
 from nftally.functions import ledger as fx
+from nftally.sources.committed import CommittedFolder
 
 SNAPSHOT_CSV = T.StructType([T.StructField(n, t) for n, t in [
     ("ISSUER", T.StringType()), ("NAME", T.StringType()), ("WEBSITE", T.StringType()), ("TWITTER", T.StringType()),
@@ -52,30 +53,37 @@ def hour_keys(as_of: datetime, hours: int) -> list[str]:
     return [(as_of - timedelta(hours=k)).strftime("%Y-%m-%d-%H") for k in range(hours - 1, -1, -1)]
 
 
+def _hourly(spark: SparkSession, root: str, fmt: str, schema: T.StructType, options: dict,
+            keys: list[str] | None) -> DataFrame:
+    """Hourly files under ``root``: published versions when ``root`` has a commit table,
+    else plain ``hour_key=...`` folders landed by another writer."""
+    full = T.StructType(schema.fields + [T.StructField("hour_key", T.StringType())])
+    folder = CommittedFolder(spark, root)
+    if folder.commits().limit(1).count():
+        df = folder.read(None if keys is None else [f"hour_key={k}" for k in keys], fmt, full, options)
+        return df if df is not None else spark.createDataFrame([], full)
+    df = spark.read.format(fmt).schema(full).options(**options).option("basePath", root).load(root)
+    return df if keys is None else df.filter(F.col("hour_key").isin(keys))
+
+
 def read_hourly_csv(spark: SparkSession, root: str, as_of: datetime, hours: int,
                     schema: T.StructType = SNAPSHOT_CSV) -> DataFrame:
-    """The last ``hours`` hourly CSV snapshots under ``root/hour_key=...``; missing hours are skipped.
+    """The last ``hours`` hourly CSV snapshots under ``root``; missing hours are skipped.
 
-    The hour comes from the folder name as column ``hour`` (a timestamp).
+    The hour comes from the folder name, as ``hour_key`` and as the timestamp ``hour``.
     """
-    full = T.StructType(schema.fields + [T.StructField("hour_key", T.StringType())])
-    df = (spark.read.schema(full).option("header", "true").option("basePath", root)
-          .option("recursiveFileLookup", "false").csv(root))
-    return (df.filter(F.col("hour_key").isin(hour_keys(as_of, hours)))
-            .withColumn("hour", fx.parse_hour_key("hour_key")))
+    df = _hourly(spark, root, "csv", schema, {"header": "true"}, hour_keys(as_of, hours))
+    return df.withColumn("hour", fx.parse_hour_key("hour_key"))
 
 
 def read_hourly_json(spark: SparkSession, root: str, schema: T.StructType, as_of: datetime | None = None,
                      hours: int | None = None) -> DataFrame:
-    """Hourly JSON records under ``root/hour_key=...``; with ``as_of`` and ``hours`` only those hours.
+    """Hourly JSON records under ``root``; with ``as_of`` and ``hours`` only those hours.
 
     A missing object is simply no row.
     """
-    full = T.StructType(schema.fields + [T.StructField("hour_key", T.StringType())])
-    df = spark.read.schema(full).option("basePath", root).json(root)
-    if as_of is not None and hours is not None:
-        df = df.filter(F.col("hour_key").isin(hour_keys(as_of, hours)))
-    return df
+    keys = hour_keys(as_of, hours) if as_of is not None and hours is not None else None
+    return _hourly(spark, root, "json", schema, {}, keys)
 
 
 def list_published(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:

@@ -52,9 +52,10 @@ def test_hourly_json_and_latest_history(spark, sf001, scratch_dir):
     series = hourly_jobs.sales_series(spark, sf001)
     latest, history = publish.publish_latest_history(series, scratch_dir, "sales", RUN_HOUR)
     assert spark.read.json(latest).count() == spark.read.json(history).count() == 168
-    assert history.endswith(f"history/{int(RUN_HOUR.timestamp())}/sales")
+    assert f"history/{int(RUN_HOUR.timestamp())}/sales/v=" in history
     listed = files.list_published(spark, f"{scratch_dir}/issuer_prices", "*.json")
     assert {r.hour_key for r in listed.collect()} == {"2024-01-30-23"}
+    assert spark.read.json(latest).count() == 168
 
 
 def test_backfill_partitions_replace_only_rerun_hours(spark, sf001, scratch_dir):
@@ -63,7 +64,8 @@ def test_backfill_partitions_replace_only_rerun_hours(spark, sf001, scratch_dir)
     publish.write_hourly_partitions(hist, out)
     one = hist.filter(F.col("hour") == F.timestamp_seconds(F.lit(int(RUN_HOUR.timestamp()))))
     publish.write_hourly_partitions(one.withColumn("sales", F.lit(-1).cast("long")), out)
-    back = spark.read.parquet(out)
+    from nftally.sources.committed import CommittedFolder
+    back = CommittedFolder(spark, out).read()
     assert back.count() == 720 and back.filter("sales = -1").count() == 1
 
 
@@ -76,7 +78,8 @@ def test_stored_upsert_versions(spark, scratch_dir):
     merged = publish.upsert_stored(spark, f"{scratch_dir}/prices", second, key, cols)
     assert {r.nft_token_id: (r.floor_price, r.max_buy_offer) for r in merged.collect()} == {
         "a": (None, 5.0), "b": (2.0, 2.0)}
-    assert sorted(os.listdir(f"{scratch_dir}/prices")) == ["commits", "version=000000000", "version=000000001"]
+    commits = spark.read.parquet(f"{scratch_dir}/prices/commits").orderBy("version").collect()
+    assert [r.version for r in commits] == [0, 1]
 
 
 def test_key_list_tsv(spark, scratch_dir):
@@ -135,13 +138,14 @@ def test_hourly_publish_writes_every_product_once(spark, sf001, scratch_dir):
     assert first["snapshot"] == first["snapshot_prices"] == hourly_jobs.collection_snapshot(spark, sf001).count()
     assert first["issuer_prices"] == summaries.issuer_price_snapshot(spark, sf001).count()
     assert first["sales"] == 1
-    assert sorted(os.listdir(f"{out}/summaries/token_prices")) == ["commits", "version=000000000", "version=000000001"]
+    commits = spark.read.parquet(f"{out}/summaries/token_prices/commits").collect()
+    assert sorted(r.version for r in commits) == [0, 1]
 
 
 def test_profiles_and_leaderboard_publish(spark, sf001, scratch_dir):
     profiles = hourly_jobs.project_profiles(spark, sf001)
-    publish.publish_profiles(profiles, f"{scratch_dir}/profiles")
-    back = spark.read.json(f"{scratch_dir}/profiles")
+    path = publish.publish_profiles(profiles, f"{scratch_dir}/profiles")
+    back = spark.read.json(path)
     assert back.count() == profiles.count() and "issuer" in back.columns
     latest, _ = publish.publish_leaderboard(spark, sf001, scratch_dir)
     text = spark.read.text(latest).first().value
