@@ -36,8 +36,9 @@ class CommittedFolder:
 
     def latest(self) -> DataFrame:
         """Per key, the committed path of the greatest version."""
-        return self.commits().groupBy("key").agg(F.max("version").alias("version"),
-                                                 F.max_by("path", "version").alias("path"))
+        # Ties (two writers that picked the same version) go to the greatest path, so every reader agrees.
+        pick = F.max_by("path", F.struct("version", "path"))
+        return self.commits().groupBy("key").agg(F.max("version").alias("version"), pick.alias("path"))
 
     def latest_paths(self, keys: list[str] | None = None) -> dict[str, str]:
         """Committed paths of ``keys`` (all keys when None): one small row per key."""
