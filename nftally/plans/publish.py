@@ -72,17 +72,15 @@ def write_csv(df: DataFrame, path: str) -> str:
     return path
 
 
-def write_version(df: DataFrame, folder: str, version: int | None = None) -> str:
-    """Commit the next version of a stored table (``version`` is informational)."""
+def write_version(df: DataFrame, folder: str) -> str:
+    """Commit a new version of a stored table; readers take it from now on."""
     return CommittedFolder(df.sparkSession, folder).write(df, "table")
 
 
-def read_latest_version(spark: SparkSession, folder: str, schema) -> tuple[DataFrame | None, int]:
-    """The latest committed version of a stored table and its number (``None, -1`` if none)."""
-    latest = CommittedFolder(spark, folder).latest().filter(F.col("key") == "table").collect()
-    if not latest:
-        return None, -1
-    return spark.read.schema(schema).parquet(latest[0].path), latest[0].version
+def read_latest_version(spark: SparkSession, folder: str, schema) -> tuple[DataFrame | None, str | None]:
+    """The latest committed version of a stored table and its path (``None, None`` if none)."""
+    path = CommittedFolder(spark, folder).latest_paths(["table"]).get("table")
+    return (None, None) if path is None else (spark.read.schema(schema).parquet(path), path)
 
 
 def upsert_stored(spark: SparkSession, folder: str, updates: DataFrame, key, set_cols) -> DataFrame:

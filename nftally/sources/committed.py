@@ -10,6 +10,7 @@ anything, and a write that fails half way is simply never committed.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -41,18 +42,26 @@ class CommittedFolder:
         return self.commits().groupBy("key").agg(F.max("version").alias("version"), pick.alias("path"))
 
     def latest_paths(self, keys: list[str] | None = None) -> dict[str, str]:
-        """Committed paths of ``keys`` (all keys when None): one small row per key."""
-        rows = self.latest()
+        """Committed paths of ``keys`` (all keys when None), from the commit rows of those
+        keys: metadata only, a handful of rows per key."""
+        rows = self.commits()
         if keys is not None:
             rows = rows.filter(F.col("key").isin(keys))
-        return {r.key: r.path for r in rows.collect()}
+        best: dict[str, tuple[int, str]] = {}
+        for r in rows.collect():
+            if r.key not in best or (r.version, r.path) > best[r.key]:
+                best[r.key] = (r.version, r.path)
+        return {k: v[1] for k, v in best.items()}
 
     def write(self, df: DataFrame, key: str, fmt: str = "parquet", options: dict | None = None,
               partition_by=()) -> str:
-        """Write ``df`` as the next version of ``key`` and commit it; returns its path."""
-        current = self.commits().filter(F.col("key") == key).agg(F.max("version")).first()[0]
-        version = 0 if current is None else current + 1
-        path = f"{self.root}/{key}/v={version:09d}-{uuid.uuid4().hex[:8]}"
+        """Write ``df`` as a new version of ``key`` and commit it; returns its path.
+
+        Versions are commit times in microseconds, so the latest write wins without
+        looking up the previous version; equal times fall back to the path.
+        """
+        version = time.time_ns() // 1000
+        path = f"{self.root}/{key}/v={version:017d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -72,9 +81,8 @@ class CommittedFolder:
         df.write.mode("errorifexists").format(fmt).options(**(options or {})).partitionBy(column).save(run)
         values = [r[0] for r in self.spark.read.format(fmt).options(**(options or {})).load(run)
                   .select(column).distinct().collect()]
-        held = {r.key: r.version for r in self.latest().collect()}
-        keys = [f"{column}={v}" for v in values]
-        self.record([(k, held.get(k, -1) + 1, f"{run}/{k}") for k in keys])
+        version = time.time_ns() // 1000
+        self.record([(f"{column}={v}", version, f"{run}/{column}={v}") for v in values])
         return run
 
     def read(self, keys: list[str] | None = None, fmt: str = "parquet", schema: T.StructType | None = None,
