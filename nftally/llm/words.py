@@ -68,17 +68,31 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
+class Runs:
+    """Runs of wanted bytes in the joined texts, with a hash of any prefix of every run."""
+
+    def __init__(self, texts: list[bytes], wanted: np.ndarray):
+        """``wanted`` tells for each byte value whether it belongs to a run."""
+        self.data = _LOWER[np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)]
+        up, self._down = _powers_to(len(self.data))
+        inside = wanted[self.data]
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        self.starts, self.ends = edges[::2], edges[1::2]
+        self._sums = np.cumsum(_BYTE_VALUE[self.data] * up)
+        last = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+        self.text = np.searchsorted(last, self.starts, side="right")
+
+    def hashes(self, which: np.ndarray | slice = slice(None), ends: np.ndarray | None = None) -> np.ndarray:
+        """Hash the chosen runs from their start to ``ends``, the end of the run if not given."""
+        starts = self.starts[which]
+        ends = self.ends[which] if ends is None else ends
+        return mix((self._sums[ends - 1] - self._sums[starts - 1]) * self._down[starts])
+
+
 def words_of(texts: list[bytes]) -> Words:
     """Hash every word of the texts, with A-Z in lower case."""
-    data = np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)
-    up, down = _powers_to(len(data))
-    inside = ~_SPACE[data]
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    starts, ends = edges[::2], edges[1::2]
-    sums = np.cumsum(_BYTE_VALUE[_LOWER[data]] * up)
-    hashes = mix((sums[ends - 1] - sums[starts - 1]) * down[starts])
-    last = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
-    return Words(hashes, np.searchsorted(last, starts, side="right"))
+    runs = Runs(texts, ~_SPACE)
+    return Words(runs.hashes(), runs.text)
 
 
 def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
