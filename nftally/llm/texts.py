@@ -14,7 +14,7 @@ from nftally.llm.words import CHUNK_BYTES, chunks
 TextFunction = Callable[[list[str]], list[pa.Array]]
 
 
-def map_texts(df: DataFrame, outputs: str, function: TextFunction, text: str = "text", keep_text: bool = True) -> DataFrame:
+def map_texts(df: DataFrame, outputs: str, function: TextFunction, text: str = "text", keep_text: bool = True, most: int = CHUNK_BYTES) -> DataFrame:
     """Add columns that ``function`` computes from column ``text``.
 
     ``function`` gets a list of strings (null as empty) and returns one Arrow array
@@ -29,7 +29,7 @@ def map_texts(df: DataFrame, outputs: str, function: TextFunction, text: str = "
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column(0).cast(pa.large_binary()).fill_null(b"").to_pylist()
-            for first, last in chunks(column, CHUNK_BYTES):
+            for first, last in chunks(column, most):
                 made = function([x.decode("utf-8", "replace") for x in column[first:last]])
                 rest = [batch.column(i).slice(first, last - first) for i in range(1, batch.num_columns)]
                 yield pa.RecordBatch.from_arrays([*rest, *made], names=schema.names)

@@ -68,17 +68,28 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
+def running_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What hashes of stretches are made of: ``(sums[end] - sums[start]) * down[start]``.
+
+    Equal bytes have equal hashes wherever they are.
+    """
+    up, down = _powers_to(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUE[data] * up[:-1], out=sums[1:])
+    return sums, down
+
+
 class Runs:
     """Runs of wanted bytes in the joined texts, with a hash of any prefix of every run."""
 
-    def __init__(self, texts: list[bytes], wanted: np.ndarray):
-        """``wanted`` tells for each byte value whether it belongs to a run."""
-        self.data = _LOWER[np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)]
-        up, self._down = _powers_to(len(self.data))
+    def __init__(self, texts: list[bytes], wanted: np.ndarray, fold: bool = True):
+        """``wanted`` tells for each byte value whether it belongs to a run; ``fold`` lower-cases A-Z."""
+        data = np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)
+        self.data = _LOWER[data] if fold else data
+        self._sums, self._down = running_sums(self.data)
         inside = wanted[self.data]
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         self.starts, self.ends = edges[::2], edges[1::2]
-        self._sums = np.cumsum(_BYTE_VALUE[self.data] * up)
         last = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
         self.text = np.searchsorted(last, self.starts, side="right")
 
@@ -86,7 +97,11 @@ class Runs:
         """Hash the chosen runs from their start to ``ends``, the end of the run if not given."""
         starts = self.starts[which]
         ends = self.ends[which] if ends is None else ends
-        return mix((self._sums[ends - 1] - self._sums[starts - 1]) * self._down[starts])
+        return mix(self.between(starts, ends))
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hash any stretches of the joined bytes."""
+        return (self._sums[ends] - self._sums[starts]) * self._down[starts]
 
 
 def words_of(texts: list[bytes]) -> Words:
