@@ -50,12 +50,14 @@ def _byte_characters() -> dict[str, int]:
 
 def _character_classes() -> np.ndarray:
     """Letter, number, white space or other, for every code point, as the version of Unicode in ``tokenizers`` has it."""
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    classes = np.full(len(every), _OTHER, np.uint8)
+    classes = np.full(0x110000, _OTHER, np.uint8)
     for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
-        for _, (start, end) in Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(every):
-            classes[start:end] = kind
-    return np.insert(classes, 0xD800, np.full(0x800, _OTHER, np.uint8))
+        split = Split(Regex(pattern), "removed", invert=True)
+        for block in range(0, len(classes), 0x800):
+            if block != 0xD800:  # surrogates
+                for _, (start, end) in split.pre_tokenize_str("".join(map(chr, range(block, block + 0x800)))):
+                    classes[block + start : block + end] = kind
+    return classes
 
 
 class WordEncoder:
