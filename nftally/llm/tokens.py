@@ -30,7 +30,6 @@ from nftally.llm.texts import map_texts
 from nftally.llm.words import Runs, running_sums
 
 WORD_END = "</w>"
-CHUNK_BYTES = 4 << 20
 #: Words up to this many bytes advance together; longer ones go in a group of their own.
 SHORT = 40
 
@@ -311,4 +310,4 @@ def encode_texts(documents: DataFrame, definition: str, keep_text: bool = True)
         decoded = pa.array([encoder.decode(x) for x in ids], pa.binary()).cast(pa.string())
         return [pa.array([x.tobytes() for x in ids], pa.binary()), pa.array([len(x) for x in ids], pa.int64()), decoded]
 
-    return map_texts(documents, "token_ids binary, n_tokens long, decoded string", run, keep_text=keep_text, most=CHUNK_BYTES)
+    return map_texts(documents, "token_ids binary, n_tokens long, decoded string", run, keep_text=keep_text)
