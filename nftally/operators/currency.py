@@ -61,12 +61,15 @@ CURRENCY_RATE_REFRESH_SQL = f"""
 WITH {GOOD_QUOTES_SQL},
 cur AS (SELECT currency, arg_min_null(amount_issuer, seq) AS issuer FROM offers WHERE currency <> '' GROUP BY currency)
 SELECT c.currency, c.issuer,
-       CAST(coalesce(round(CAST(q.rate AS DECIMAL(38,10)), 4), 0) AS DECIMAL(12,4)) AS xrp_amount,
+       CAST(coalesce(round(CAST(q.rate AS DECIMAL(38,20)), 4), 0) AS DECIMAL(12,4)) AS xrp_amount,
        TIMESTAMP '2024-01-31 00:00:00' AS last_updated
 FROM cur c LEFT JOIN quotes q
   ON q.request_key = {DECODE_CURRENCY_SQL.format(c='c.currency')} || '.' || c.issuer || ':XRP'
 """
 
+#: Rates as decimals, with all digits that a quote has.
+EXACT_RATE = T.DecimalType(38, 20)
+
 
 def currency_codes(offers: DataFrame) -> DataFrame:
     """Distinct issued currencies with their decoded code and ticker key."""
@@ -110,7 +113,10 @@ def convert_issued_amounts(current: DataFrame, quotes: DataFrame) -> DataFrame:
             .withColumn("code", fx.decode_currency("currency"))
             .withColumn("request_key", fx.ticker_key("code", "amount_issuer")))
     joined = rows.join(quotes, "request_key", "left")
-    value = F.round(fx.amount_number("amount") * F.col("rate") * F.lit(1_000_000.0), 6).cast(T.DecimalType(38, 6))
+    # Decimals keep the product exact; what does not fit the column stays NULL.
+    amount = F.trim("amount").try_cast(T.DecimalType(38, 6))
+    drops_each = F.try_multiply(F.col("rate").try_cast(EXACT_RATE), F.lit(1_000_000))
+    value = F.try_multiply(amount, drops_each).try_cast(T.DecimalType(38, 6))
     return joined.select("offer_index", "currency", "code", "amount_issuer", "rate", value.alias("xrp_amount"))
 
 
@@ -121,12 +127,15 @@ def first_seen_currencies(offers: DataFrame) -> DataFrame:
 
 
 def refresh_currency_rates(currencies: DataFrame, quotes: DataFrame, as_of: datetime) -> DataFrame:
-    """Rate in XRP per currency, 4 decimals rounded half up, 0 without a quote; stamped ``as_of``."""
+    """Rate in XRP per currency, 4 decimals rounded half up once, 0 without a quote; stamped ``as_of``.
+
+    A rate too high for the column becomes NULL.
+    """
     keyed = currencies.withColumn("request_key", fx.ticker_key(fx.decode_currency("currency"), "issuer"))
-    rate = F.round(F.col("rate").cast(T.DecimalType(38, 10)), 4)
+    rate = F.round(F.col("rate").try_cast(EXACT_RATE), 4).try_cast(schemas.RATE)
     return keyed.join(quotes, "request_key", "left").select(
         "currency", "issuer",
-        F.coalesce(rate, F.lit(0)).cast(schemas.RATE).alias("xrp_amount"),
+        F.when(F.col("rate").isNull(), F.lit(0).cast(schemas.RATE)).otherwise(rate).alias("xrp_amount"),
         fx.lit_ts(as_of).alias("last_updated"),
     )
 

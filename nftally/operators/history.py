@@ -52,10 +52,13 @@ def offer_lifecycle(current: DataFrame, accepts: DataFrame, cancels: DataFrame,
                          F.col("date").alias("cancel_offer_date")).distinct()
     brn = burns.select("hash", "nft_token_id", F.col("account").alias("burn_offer_account"),
                        F.col("date").alias("burn_offer_date")).distinct().drop("hash")
+    # Most offers are open. Their missing hashes get keys of their own, which match nothing and spread evenly.
+    own_key = F.concat(F.lit("-"), F.coalesce("offer_index", F.lit("")))
     offers = current.select("nft_token_id", "account", "is_sell_offer", "accept_offer_hash", "cancel_offer_hash",
-                            F.col("date").alias("offer_date"))
-    return (offers.join(acc, "accept_offer_hash", "left")
-            .join(can, "cancel_offer_hash", "left")
+                            F.col("date").alias("offer_date"), F.coalesce("accept_offer_hash", own_key).alias("_accept"),
+                            F.coalesce("cancel_offer_hash", own_key).alias("_cancel"))
+    return (offers.join(acc.withColumnRenamed("accept_offer_hash", "_accept"), "_accept", "left")
+            .join(can.withColumnRenamed("cancel_offer_hash", "_cancel"), "_cancel", "left")
             .join(brn, "nft_token_id", "left")
             .select(*LIFECYCLE_COLUMNS).distinct())
 

@@ -16,17 +16,13 @@ from nftally.operators import collections as col
 from nftally.operators import registry as reg
 from nftally.operators import social
 
-LEADERBOARD_COLUMNS = [
-    "id", "rank", "project", "holder_count", "tokens_held", "social_activity", "price_xrp", "pricexrp",
-    "floor_price_xrp", "mid_price_xrp", "max_buy_offer_xrp", "market_cap", "volume", "tweets", "re_tweets",
-    "likes", "total_supply", "circulating_supply",
-]
-
 
 def leaderboard(collection_hours: DataFrame, tweets: DataFrame, registry: DataFrame, as_of: datetime) -> DataFrame:
     pairs = col.day_over_day(collection_hours, as_of)
     metrics = col.change_metrics(pairs)
-    ranks = col.rank_by_market_cap(collection_hours, registry, as_of)
+    # Only issuers that stay on the board are ranked, so ranks have no gaps.
+    listed = collection_hours.join(pairs.select("issuer"), "issuer", "left_semi")
+    ranks = col.rank_by_market_cap(listed, registry, as_of)
     current = col.distinct_snapshots(collection_hours.filter(F.col("hour") == fx.lit_ts(as_of))).select(
         "issuer", "tokens_held", "volume", "supply", "circulation")
     totals = social.social_totals(tweets, as_of)

@@ -53,13 +53,20 @@ def offer_state(offers: DataFrame) -> DataFrame:
     )
 
 
+OFFER_STATE_QUARANTINE_SQL = """
+SELECT DISTINCT seq, offer_index, tx_hash, amount, timezone('UTC', written_at) AS written_at,
+       CASE WHEN offer_index IS NULL THEN 'missing_offer_index' ELSE 'non_numeric_amount' END AS reason
+FROM offers WHERE offer_index IS NULL OR (amount IS NOT NULL AND TRY_CAST(trim(amount) AS DECIMAL(38,6)) IS NULL)
+"""
+
+
 def quarantined_images(offers: DataFrame) -> DataFrame:
     """Images that fail validation, with the reason: no ``offer_index``, or an amount
-    that is missing or not a number.  They are kept aside, not silently dropped."""
+    that is not a number.  They are kept aside, not silently dropped."""
     no_index = F.col("offer_index").isNull()
-    bad_amount = fx.amount_number("amount").isNull()
+    bad_amount = F.col("amount").isNotNull() & fx.amount_number("amount").isNull()
     return (offers.filter(no_index | bad_amount)
-            .withColumn("reason", F.when(no_index, "missing offer_index").otherwise("non-numeric amount")))
+            .withColumn("reason", F.when(no_index, "missing_offer_index").otherwise("non_numeric_amount")))
 
 
 def native_amount_fill(current: DataFrame) -> DataFrame:

@@ -174,9 +174,12 @@ def repair_activity_time(activity: DataFrame, accepts: DataFrame) -> DataFrame:
 
 
 def backfill_ownership(accepts: DataFrame, current: DataFrame, existing: DataFrame) -> DataFrame:
-    """The activity table after a backfill run: existing rows get their accept's time,
-    accepts not yet recorded add their two rows, and a rerun adds nothing new."""
-    repaired = repair_activity_time(existing, accepts)
-    new_trades = trades(accepts, current).join(
-        existing.select(F.col("accept_offer_tx_hash").alias("hash")).distinct(), "hash", "left_anti")
-    return repaired.unionByName(owner_activity(new_trades))
+    """The activity table after a backfill run; a rerun on the same feed changes nothing.
+
+    Every accept that resolves to an offer has the two rows of its present resolution:
+    a buy offer that lands late corrects buyer and seller.  Recorded rows of other
+    accepts stay, with their accept's time.
+    """
+    resolved = trades(accepts, current)
+    others = existing.join(resolved.select(F.col("hash").alias("accept_offer_tx_hash")), "accept_offer_tx_hash", "left_anti")
+    return repair_activity_time(others, accepts).unionByName(owner_activity(resolved))

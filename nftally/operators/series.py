@@ -56,9 +56,8 @@ FROM project_hours
 
 def hourly_values(published: DataFrame, keys, value: str, first_x: int, last_x: int) -> DataFrame:
     """Per key and whole hour in ``[first_x, last_x]``, the value of the latest object written in that hour."""
-    in_range = published.filter(F.col("written_at").between(F.timestamp_seconds(F.lit(first_x)),
-                                                              F.timestamp_seconds(F.lit(last_x + HOUR - 1))))
-    in_range = in_range.filter(F.unix_seconds("written_at") < last_x + HOUR)
+    in_range = published.filter((F.col("written_at") >= F.timestamp_seconds(F.lit(first_x)))
+                                & (F.col("written_at") < F.timestamp_seconds(F.lit(last_x + HOUR))))
     return in_range.groupBy(*keys, fx.unix_hour("written_at").alias("x")).agg(
         F.max_by(value, "written_at").alias("_value"))
 

@@ -99,10 +99,10 @@ def tweet_ingest(tweets: DataFrame, registry: DataFrame, as_of: datetime, lookba
 
 def social_totals(tweets: DataFrame, as_of: datetime) -> DataFrame:
     """Per lower-cased handle: post, repost and like totals for ``[T-7d, T]`` and ``[T-8d, T-1d]``."""
-    t = int(as_of.timestamp())
-    sec = F.unix_seconds(fx.tweet_time("created_at"))
-    cur = sec.between(t - WEEK, t)
-    prev = sec.between(t - WEEK - DAY, t - DAY)
+    posted = fx.tweet_time("created_at")
+    week, day = timedelta(seconds=WEEK), timedelta(seconds=DAY)
+    cur = posted.between(fx.lit_ts(as_of - week), fx.lit_ts(as_of))
+    prev = posted.between(fx.lit_ts(as_of - week - day), fx.lit_ts(as_of - day))
     rows = distinct_tweets(tweets).filter(cur | prev).withColumn("handle", F.lower("username"))
 
     def total(cond, c=None):

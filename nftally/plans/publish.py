@@ -10,6 +10,7 @@ without deleting anything, and no plan overwrites a path it reads.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,6 +84,11 @@ def read_latest_version(spark: SparkSession, folder: str, schema) -> tuple[DataF
     return (None, None) if path is None else (spark.read.schema(schema).parquet(path), path)
 
 
+def rebuild(spark: SparkSession, folder: str, df: DataFrame) -> DataFrame:
+    """Commit ``df`` as the table's next version and read it back."""
+    return spark.read.schema(df.schema).parquet(write_version(df, folder))
+
+
 def upsert_stored(spark: SparkSession, folder: str, updates: DataFrame, key, set_cols) -> DataFrame:
     """Upsert into a stored table: the next version holds the merge of the latest one and ``updates``."""
     current, _ = read_latest_version(spark, folder, updates.schema)
@@ -106,18 +112,23 @@ def publish_leaderboard(spark: SparkSession, root: str, folder: str, as_of: date
 
 def hourly_state_publish(spark: SparkSession, root: str, out: str | None = None,
                          as_of: datetime = RUN_HOUR) -> DataFrame:
-    """The hourly run: refresh the stored summaries, then publish every hourly product under one hour.
+    """The hourly run: refresh the stored summaries, and publish every hourly product under one hour.
+
+    Token figures are rebuilt from the feed and written once.  Products come from this
+    rebuild, so a token whose offers have closed has no price any more; the stored
+    summaries, which keep such tokens, are updated from it too.  Without ``out`` each
+    run publishes into a folder of its own.
 
     Returns a manifest of what was written: product, hour key and row count, read
     back from the written files.
     """
-    out = (out or f"{output_root(spark)}/hourly").rstrip("/")
+    out = (out or f"{output_root(spark)}/hourly-{uuid.uuid4().hex[:12]}").rstrip("/")
     t = Tables(spark, root)
     key = pricing.TOKEN_KEY
-    prices = upsert_stored(spark, f"{out}/summaries/token_prices", summaries.token_price_summary(spark, root),
-                           key, ["floor_price", "max_buy_offer"])
-    volume = upsert_stored(spark, f"{out}/summaries/token_volume", summaries.token_volume_summary(spark, root),
-                           key, ["volume"])
+    prices = rebuild(spark, f"{out}/rebuilt/token_prices", summaries.token_price_summary(spark, root))
+    volume = rebuild(spark, f"{out}/rebuilt/token_volume", summaries.token_volume_summary(spark, root))
+    upsert_stored(spark, f"{out}/summaries/token_prices", prices, key, ["floor_price", "max_buy_offer"])
+    upsert_stored(spark, f"{out}/summaries/token_volume", volume, key, ["volume"])
     upsert_stored(spark, f"{out}/summaries/token_sales", summaries.token_sales_summary(spark, root), key, ["sales"])
     hour = fx.lit_ts(as_of)
     kept_prices = pricing.live_tracked(prices, t.burns, t.registry)

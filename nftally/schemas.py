@@ -65,6 +65,10 @@ COLLECTION_HOURS = _struct(
 PROJECT_HOURS = _struct(("written_at", TS), ("issuer", S), ("taxon", L), ("floor_price", D), ("mid_price", D))
 
 SALES_HOURS = _struct(("written_at", TS), ("sales", L))
+LANDED_DOCUMENTS = _struct(
+    ("document_id", L), ("kind", S), ("request_key", S), ("fetched_at", TS), ("status", I), ("body", S),
+)
+LOOKUP_REQUESTS = _struct(("request_id", L), ("requested_at", TS), ("kind", S), ("lookup_key", S), ("page", L))
 
 TABLES = {
     "offers": OFFERS,
@@ -79,6 +83,8 @@ TABLES = {
     "collection_hours": COLLECTION_HOURS,
     "project_hours": PROJECT_HOURS,
     "sales_hours": SALES_HOURS,
+    "landed_documents": LANDED_DOCUMENTS,
+    "lookup_requests": LOOKUP_REQUESTS,
 }
 
 # Registry sheet as landed CSV (header row, the same columns).

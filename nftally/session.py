@@ -9,6 +9,7 @@ is bounded by construction (hour grids, a fixed number of levels).
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,12 +39,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, state tables and lineage cuts live there so that they
-    survive the loss of any executor.  The setting is read from the session; when
-    it is unset, a folder under the session's warehouse directory is used.
+    survive the loss of any executor.  A local session without the setting uses a
+    folder under its warehouse directory; on a cluster the setting is required.
     """
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        # Without the setting, fall back to the session's warehouse, the shared table location.
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         value = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_nftally_checkpoints"
     return value.rstrip("/")
 

@@ -22,6 +22,11 @@ COMMIT_ROW = T.StructType([T.StructField("key", T.StringType()), T.StructField("
                            T.StructField("path", T.StringType())])
 
 
+def missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class CommittedFolder:
     """Keyed write-once folders under ``root`` (keys such as ``hour_key=2024-01-30-23``)."""
 
@@ -32,7 +37,9 @@ class CommittedFolder:
     def commits(self) -> DataFrame:
         try:
             return self.spark.read.schema(COMMIT_ROW).parquet(f"{self.root}/commits")
-        except AnalysisException:
+        except AnalysisException as error:
+            if not missing_path(error):
+                raise
             return self.spark.createDataFrame([], COMMIT_ROW)
 
     def latest(self) -> DataFrame:
@@ -44,9 +51,8 @@ class CommittedFolder:
     def latest_paths(self, keys: list[str] | None = None) -> dict[str, str]:
         """Committed paths of ``keys`` (all keys when None), from the commit rows of those
         keys: metadata only, a handful of rows per key."""
-        rows = self.commits()
-        if keys is not None:
-            rows = rows.filter(F.col("key").isin(keys))
+        # Without keys, Spark reduces the commits to one row per key first.
+        rows = self.latest() if keys is None else self.commits().filter(F.col("key").isin(keys))
         best: dict[str, tuple[int, str]] = {}
         for r in rows.collect():
             if r.key not in best or (r.version, r.path) > best[r.key]:
@@ -57,10 +63,10 @@ class CommittedFolder:
               partition_by=()) -> str:
         """Write ``df`` as a new version of ``key`` and commit it; returns its path.
 
-        Versions are commit times in microseconds, so the latest write wins without
-        looking up the previous version; equal times fall back to the path.
+        Versions are commit times in microseconds, and always above the held version:
+        a writer whose clock is behind still replaces what was there.
         """
-        version = time.time_ns() // 1000
+        version = self._next_version([key])
         path = f"{self.root}/{key}/v={version:017d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
         if partition_by:
@@ -69,6 +75,10 @@ class CommittedFolder:
         self.record([(key, version, path)])
         return path
 
+    def _next_version(self, keys: list[str]) -> int:
+        held = self.commits().filter(F.col("key").isin(keys)).agg(F.max("version")).first()[0]
+        return max(time.time_ns() // 1000, (held or 0) + 1)
+
     def record(self, rows: list[tuple[str, int, str]]) -> None:
         """Append commit rows for folders already written in full."""
         self.spark.createDataFrame(rows, COMMIT_ROW).coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
@@ -81,7 +91,7 @@ class CommittedFolder:
         df.write.mode("errorifexists").format(fmt).options(**(options or {})).partitionBy(column).save(run)
         values = [r[0] for r in self.spark.read.format(fmt).options(**(options or {})).load(run)
                   .select(column).distinct().collect()]
-        version = time.time_ns() // 1000
+        version = self._next_version([f"{column}={v}" for v in values])
         self.record([(f"{column}={v}", version, f"{run}/{column}={v}") for v in values])
         return run
 

@@ -28,8 +28,9 @@ SNAPSHOT_CSV = T.StructType([T.StructField(n, t) for n, t in [
 
 
 def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The tracked-issuer sheet as CSV with a header row, read with its declared schema."""
-    return spark.read.schema(schemas.REGISTRY_CSV).option("header", "true").csv(path)
+    """The tracked-issuer sheet as CSV; columns are found by their names in the header row."""
+    sheet = spark.read.option("header", "true").csv(path)
+    return sheet.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schemas.REGISTRY_CSV.fields])
 
 
 def read_inventory_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -44,8 +45,7 @@ def read_inventory_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def read_key_list(spark: SparkSession, path: str, column: str, sep: str = ",") -> DataFrame:
     """A CSV or TSV list of hashes or accounts with a header naming ``column``."""
-    schema = T.StructType([T.StructField(column, T.StringType())])
-    return spark.read.schema(schema).option("header", "true").option("sep", sep).csv(path).select(column)
+    return spark.read.option("header", "true").option("sep", sep).csv(path).select(column)
 
 
 def hour_keys(as_of: datetime, hours: int) -> list[str]:

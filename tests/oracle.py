@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import math
 import os
@@ -10,7 +11,7 @@ import duckdb
 import pandas as pd
 
 TABLE_NAMES = ["offers", "accepts", "cancels", "burns", "registry", "inventory", "payloads", "tweets",
-               "denylist", "collection_hours", "project_hours", "sales_hours"]
+               "denylist", "collection_hours", "project_hours", "sales_hours", "lookup_requests", "landed_documents"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
@@ -37,6 +38,8 @@ def _norm_value(v):
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None and hasattr(v, "astimezone"):
         import datetime as _dt
         return v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+    if type(v) is datetime.date:
+        return datetime.datetime(v.year, v.month, v.day)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return v.item()

@@ -52,7 +52,7 @@ def test_native_fill_is_idempotent(spark, sf001):
 def test_quarantine_lists_bad_images(spark, odd):
     bad = off.quarantined_images(spark.read.parquet(f"{odd}/offers.parquet"))
     reasons = {r.reason for r in bad.select("reason").distinct().collect()}
-    assert reasons == {"missing offer_index", "non-numeric amount"}
+    assert reasons == {"missing_offer_index", "non_numeric_amount"}
 
 
 def test_append_results_keeps_held_rows(spark):
