@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ from nftally.llm.words import mix
 SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 512
 KEY = 20240131
-REMEMBERED = 200_000
+#: Words that each Python worker remembers.
+REMEMBERED = 600_000
 
 #: Split pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -52,6 +54,21 @@ def permuted(numbers: np.ndarray, size: int, key: int = KEY, rounds: int = 8) ->
     return slots.astype(np.int64)
 
 
+class _Words(dict):
+    """Ids of words after a space, encoded when first asked for."""
+
+    def __init__(self, coding: tiktoken.Encoding):
+        super().__init__()
+        self._encode = coding.encode_ordinary
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        ids = self._encode(" " + word)
+        packed = self[word] = pack(f"<{len(ids)}H", *ids)
+        return packed
+
+
 class _Encoder:
     """Byte-level token ids below 2**16; remembers recent words."""
 
@@ -61,24 +78,16 @@ class _Encoder:
         if self.end >= 1 << 16:
             raise ValueError("token ids must fit in 16 bits")
         self._coding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
-        self._known: dict[str, bytes] = {}
+        self._words = _Words(self._coding)
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 16-bit integers."""
         if "  " in text:
             return np.array(self._coding.encode_ordinary(text), "<u2").tobytes()
         # Tokens begin at single spaces, so words can be encoded one by one.
-        known, found, space = self._known, [], ""
-        for word in text.split(" "):
-            ids = known.get(space + word)
-            if ids is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                ids = np.array(self._coding.encode_ordinary(space + word), "<u2").tobytes()
-                known[space + word] = ids
-            found.append(ids)
-            space = " "
-        return b"".join(found)
+        first, *words = text.split(" ")
+        start = np.array(self._coding.encode_ordinary(first), "<u2").tobytes()
+        return start + b"".join(map(self._words.__getitem__, words))
 
 
 def vocabulary_ranks(path: str | None = None) -> str:
@@ -97,7 +106,7 @@ def pack_sequences(documents: DataFrame, ranks: str, length: int = SEQUENCE_TOKE
     """
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = _Encoder(shared.value), TaskContext.get().partitionId()
         end, stride = np.array([encoder.end], "<u2").tobytes(), 2 * length
         rest, row = bytearray(), 0
@@ -122,7 +131,7 @@ def pack_sequences(documents: DataFrame, ranks: str, length: int = SEQUENCE_TOKE
             tokens[-1] += end * (length - last)
             yield rows(tokens, last)
 
-    return documents.select(F.col("text").cast("string")).mapInArrow(pack, "part int, row long, n_tokens int, tokens binary")
+    return documents.select(F.col("text").cast("string")).mapInArrow(pack_part, "part int, row long, n_tokens int, tokens binary")
 
 
 def shards_in_order(sequences: DataFrame, key: int = KEY, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
