@@ -76,8 +76,8 @@ class CommittedFolder:
         return path
 
     def _next_version(self, keys: list[str]) -> int:
-        held = self.commits().filter(F.col("key").isin(keys)).agg(F.max("version")).first()[0]
-        return max(time.time_ns() // 1000, (held or 0) + 1)
+        held = [r.version for r in self.commits().filter(F.col("key").isin(keys)).select("version").collect()]
+        return max([time.time_ns() // 1000, *[v + 1 for v in held]])
 
     def record(self, rows: list[tuple[str, int, str]]) -> None:
         """Append commit rows for folders already written in full."""
