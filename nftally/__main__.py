@@ -13,10 +13,10 @@ import argparse
 import inspect
 from datetime import datetime
 
-from nftally.plans import hourly_jobs, offer_jobs, ownership_jobs, publish, report_jobs, stream_jobs, summaries
+from nftally.plans import charts, hourly_jobs, offer_jobs, ownership_jobs, publish, refresh, report_jobs, stream_jobs, summaries
 from nftally.session import build_session
 
-MODULES = [summaries, offer_jobs, ownership_jobs, hourly_jobs, report_jobs, stream_jobs, publish]
+MODULES = [summaries, offer_jobs, ownership_jobs, hourly_jobs, report_jobs, stream_jobs, publish, charts, refresh]
 
 
 def jobs() -> dict:
