@@ -52,9 +52,8 @@ _PATHS = "path binary, doc_id long, sketch binary"
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, texts = batch.column(0), [x or b"" for x in batch.column(1).cast(pa.binary()).to_pylist()]
-        for first, last in chunks(texts):
-            sets = shingle_sets(texts[first:last])
+        for first, texts in chunks(batch.column(1)):
+            sets = shingle_sets(texts)
             sizes = np.fromiter(map(len, sets), np.int64, len(sets))
             full = np.flatnonzero(sizes)
             keys, signatures = np.zeros((len(sets), 2), np.uint64), np.zeros((len(sets), VALUES), np.uint32)
@@ -67,7 +66,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     keys[full, k] = np.add.reduceat(mix(every + np.uint64(k + 1)), starts)
             yield pa.record_batch(
                 [
-                    ids.slice(first, last - first),
+                    batch.column(0).slice(first, len(texts)),
                     pa.array(sizes),
                     pa.array([x.tobytes() for x in keys], pa.binary()),
                     pa.array([x.tobytes() for x in signatures], pa.binary()),
@@ -158,10 +157,9 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [x or b"" for x in batch.column(1).cast(pa.binary()).to_pylist()]
-        for first, last in chunks(texts):
-            sets = [x.tobytes() for x in shingle_sets(texts[first:last])]
-            yield pa.record_batch([batch.column(0).slice(first, last - first), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
+        for first, texts in chunks(batch.column(1)):
+            sets = [x.tobytes() for x in shingle_sets(texts)]
+            yield pa.record_batch([batch.column(0).slice(first, len(texts)), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,10 +28,9 @@ def map_texts(df: DataFrame, outputs: str, function: TextFunction, text: str = "
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.column(0).cast(pa.large_binary()).fill_null(b"").to_pylist()
-            for first, last in chunks(column, most):
-                made = function([x.decode("utf-8", "replace") for x in column[first:last]])
-                rest = [batch.column(i).slice(first, last - first) for i in range(1, batch.num_columns)]
+            for first, texts in chunks(batch.column(0), most):
+                made = function([x.decode("utf-8", "replace") for x in texts])
+                rest = [batch.column(i).slice(first, len(texts)) for i in range(1, batch.num_columns)]
                 yield pa.RecordBatch.from_arrays([*rest, *made], names=schema.names)
 
     return rows.mapInArrow(run, schema)

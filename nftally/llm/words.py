@@ -12,8 +12,10 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 SHINGLE_WORDS = 5
 
 _SPACE = np.zeros(256, bool)
@@ -43,16 +45,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def chunks(texts: list[bytes], most: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
-    """Split texts into runs [first, last) of at most ``most`` bytes, or of one longer text."""
+def chunks(column: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """Cut a column of texts (null as empty) into runs of at most ``most`` bytes, or of one longer text.
+
+    Each run comes with the position of its first text.  Only one run at a time
+    exists as Python objects.
+    """
+
+    def texts(start: int, stop: int) -> tuple[int, list[bytes]]:
+        return start, column.slice(start, stop - start).cast(pa.large_binary()).fill_null(b"").to_pylist()
+
     first, size = 0, 0
-    for i, text in enumerate(texts):
-        if i > first and size + len(text) > most:
-            yield first, i
+    for i, length in enumerate(pc.fill_null(pc.binary_length(column), 0).to_pylist()):
+        if i > first and size + length > most:
+            yield texts(first, i)
             first, size = i, 0
-        size += len(text) + 1
-    if first < len(texts):
-        yield first, len(texts)
+        size += length + 1
+    if first < len(column):
+        yield texts(first, len(column))
 
 
 _powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.uint64))
