@@ -16,8 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round points all larger neighbours of a node to its smallest neighbour,
     then all smaller ones; the number of rounds grows with the logarithm of the
-    longest chain.  Minima are aggregated before the shuffle, so a node with very
-    many links is no burden to one task.
+    longest chain.  Minima are aggregated before the shuffle and written to tables, as
+    Spark splits a join's crowded keys only where no aggregate is between the shuffle
+    and the join.  So a node with very many links is no burden to one task.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near")).distinct()
     edges, before = materialize(edges), None
@@ -27,8 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.withColumnRenamed("near", "component")
         before = state
         both = edges.union(edges.select("near", "node"))
-        least = both.groupBy("node").agg(F.least("node", F.min("near")).alias("least"))
+        least = materialize(both.groupBy("node").agg(F.least("node", F.min("near")).alias("least")))
         larger = both.join(least, "node").where("near > node").select(F.col("near").alias("node"), F.col("least").alias("near"))
-        least = larger.groupBy("node").agg(F.min("near").alias("least"))
+        least = materialize(larger.groupBy("node").agg(F.min("near").alias("least")))
         smaller = larger.join(least, "node").where("near > least").select(F.col("near").alias("node"), F.col("least").alias("near"))
         edges = materialize(smaller.union(least).distinct())
