@@ -14,8 +14,12 @@ similarity of at least 0.75; a group is everything that links connect.
    is everybody who shares the shortest prefix, in a crowded one those who share
    deeper prefixes.  Likely links between neighbours are thinned to a few
    spanning forests, so a crowd yields links in proportion to its size.
-4. Links are confirmed on the full shingle sets, and connected components are
-   labelled with the smallest document id.
+4. Links are confirmed on the full shingle sets and connected to components.
+5. Where step 3 left out a comparison or a likely link, the classes concerned are
+   *open*.  All links between open classes of different components are found with
+   an exact prefix-filter join: shingles are ordered from rare to frequent, and
+   two similar sets must share one of their first few.
+6. Components are labelled with the smallest document id.
 """
 
 from __future__ import annotations
@@ -42,6 +46,8 @@ REACH = 32
 #: deviations of the estimate below the wanted similarity.
 LIKELY = 0.56
 FORESTS = 4
+#: At most so many shingles are known by their frequency; the others count as rare.
+FREQUENT = 100_000
 
 _RANDOM = np.random.Generator(np.random.PCG64(1997))
 _FACTORS = _RANDOM.integers(1, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -121,7 +127,10 @@ def _spanning(left: np.ndarray, right: np.ndarray, weight: np.ndarray, n: int) -
 
 
 def likely_links(region: np.ndarray, ids: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of ids of sorted forest rows that are near each other and look alike."""
+    """Pairs of ids of sorted forest rows that are near each other and look alike.
+
+    An id is paired with itself if it has likely links that are left out.
+    """
     left, right, alike = [], [], []
     for step in range(1, REACH + 1):
         at = np.flatnonzero(region[:-step] == region[step:])
@@ -139,11 +148,25 @@ def likely_links(region: np.ndarray, ids: np.ndarray, sketches: np.ndarray) -> t
     # Estimates are a few hundredths off: each order breaks near-ties its own way, so orders try different links.
     chance = mix(low.astype(np.uint64) * np.uint64(31) + high.astype(np.uint64) + region[a].astype(np.uint64))
     keep = _spanning(a, b, weight + (chance >> np.uint64(40)) * (0.08 / 2**24), len(ids))
-    return low[keep], high[keep]
+    left_out = np.ones(len(a), bool)
+    left_out[keep] = False
+    open_ids = np.unique(np.concatenate([low[left_out], high[left_out]]))
+    return np.concatenate([low[keep], open_ids]), np.concatenate([high[keep], open_ids])
+
+
+def _crowded(region: np.ndarray) -> np.ndarray:
+    """Which sorted rows are in a region that has more of them than are compared with each other."""
+    edges = np.zeros(len(region) + 1, np.int64)
+    at = np.flatnonzero(region[:-REACH] == region[REACH:])
+    np.add.at(edges, at, 1)
+    np.add.at(edges, at + REACH + 1, -1)
+    return np.cumsum(edges[:-1]) > 0
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Likely links, and open ids paired with themselves."""
     tail: tuple[np.ndarray, ...] = (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros((0, VALUES), np.uint8))
+    first = None
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -152,7 +175,14 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [np.concatenate(x) for x in zip(tail, (region, np.asarray(batch.column(1)), sketches), strict=True)]
         low, high = likely_links(*rows)
         tail = tuple(x[-REACH:] for x in rows)
-        yield pa.record_batch([pa.array(low), pa.array(high)], names=["a", "b"])
+        first = region[0] if first is None else first
+        # The partition before may hold more of the first region.
+        alone = np.unique(rows[1][_crowded(rows[0]) | (rows[0] == first)])
+        yield pa.record_batch([pa.array(np.concatenate([low, alone])), pa.array(np.concatenate([high, alone]))], names=["a", "b"])
+    if len(tail[0]):
+        # The partition after may hold more of the last region.
+        alone = np.unique(tail[1][tail[0] == tail[0][-1]])
+        yield pa.record_batch([pa.array(alone), pa.array(alone)], names=["a", "b"])
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,6 +202,75 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(good, pa.bool_()))
 
 
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, sets in chunks(batch.column(0)):
+            yield pa.record_batch([pa.array(np.frombuffer(b"".join(sets), np.int64))], names=["shingle"])
+
+
+def _frequencies(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles, sorted, and how many sets have each."""
+    total = sets.agg(F.sum(F.length("shingles") / 8)).first()[0] or 0
+    counted = sets.select("shingles").mapInArrow(_single_shingles, "shingle long").groupBy("shingle").count()
+    rows = counted.where(F.col("count") > max(REACH, total / FREQUENT)).collect()
+    found = np.array([(x[0], x[1]) for x in rows], np.int64).reshape(-1, 2)
+    found = found[np.argsort(found[:, 0])]
+    return found[:, 0], found[:, 1]
+
+
+def _links_between(sets: DataFrame) -> DataFrame:
+    """All pairs that may be similar enough and are in different components, from ``doc_id``, ``component`` and ``shingles``.
+
+    Sets of sizes m and n with the wanted similarity share at least 3/7 (m + n)
+    shingles.  So in any common order of shingles, the first they share has that
+    many left from its place on, in both sets.
+    """
+    shared = sets.sparkSession.sparkContext.broadcast(_frequencies(sets))
+
+    def beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, counts = shared.value
+        for batch in batches:
+            for first, found in chunks(batch.column(2)):
+                parts, rests = [], []
+                for one in found:
+                    one = np.frombuffer(one, np.int64)
+                    often = np.zeros(len(one), np.int64)
+                    if len(known):
+                        place = np.minimum(np.searchsorted(known, one), len(known) - 1)
+                        often = np.where(known[place] == one, counts[place], 0)
+                    # The larger of two similar sets is at most 4/3 of the smaller.
+                    short = len(one) - -(-3 * len(one) // 4) + 1
+                    parts.append(one[np.lexsort((one, often))[:short]])
+                    rests.append(len(one) - np.arange(short))
+                owner = np.repeat(np.arange(len(found)), [len(x) for x in parts])
+                rows = batch.slice(first, len(found)).take(pa.array(owner))
+                sizes = np.array([len(x) // 8 for x in found])[owner]
+                columns = [rows.column(0), rows.column(1), pa.array(np.concatenate(parts)), pa.array(sizes), pa.array(np.concatenate(rests))]
+                yield pa.record_batch(columns, names=["doc_id", "component", "shingle", "size", "rest"])
+
+    rows = sets.select("doc_id", "component", "shingles").mapInArrow(
+        beginnings, "doc_id long, component long, shingle long, size long, rest long"
+    )
+    rows = materialize(rows)
+    across = materialize(rows.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("shingle"))
+    rows = materialize(rows.join(across, "shingle", "left_semi"))
+    # Of the smaller set, the shared shingle is even nearer to the beginning.
+    small, large = rows.where("7 * rest >= 6 * size").alias("s"), rows.alias("l")
+    similar = "s.shingle = l.shingle and s.component <> l.component and (s.size < l.size or s.size = l.size and s.doc_id < l.doc_id)"
+    enough = "7 * s.rest >= 3 * (s.size + l.size) and 7 * l.rest >= 3 * (s.size + l.size)"
+    return small.join(large, F.expr(f"{similar} and {enough}")).select(F.col("s.doc_id").alias("a"), F.col("l.doc_id").alias("b")).distinct()
+
+
+def _confirmed(links: DataFrame, sets: DataFrame) -> DataFrame:
+    """The links whose full shingle sets are similar enough."""
+    pairs = (
+        links.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("a_shingles")), "a")
+        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("b_shingles")), "b")
+        .select("a", "b", "a_shingles", "b_shingles")
+    )
+    return pairs.mapInArrow(_confirm, "a long, b long")
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """Group ``documents`` (``doc_id`` long, ``text`` string) by near-duplicate text.
 
@@ -196,12 +295,14 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
     ends = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = materialize(texts.join(ends, "doc_id", "left_semi").mapInArrow(_shingle_rows, "doc_id long, shingles binary").distinct())
-    pairs = (
-        links.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("a_shingles")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("b_shingles")), "b")
-        .select("a", "b", "a_shingles", "b_shingles")
-    )
-    groups = connected_components(pairs.mapInArrow(_confirm, "a long, b long"))
+    groups = connected_components(_confirmed(links.where("a <> b"), sets))
+
+    open_sets = sets.join(links.where("a = b").select(F.col("a").alias("doc_id")), "doc_id", "left_semi")
+    open_sets = open_sets.join(groups, open_sets["doc_id"] == groups["node"], "left")
+    open_sets = materialize(open_sets.select("doc_id", F.coalesce("component", "doc_id").alias("component"), "shingles"))
+    more = materialize(_confirmed(_links_between(open_sets), open_sets))
+    if not more.isEmpty():
+        groups = connected_components(more.union(groups.select("node", "component")))
 
     labelled = classes.join(groups, classes["class_id"] == groups["node"], "left").select(
         "set_key", F.coalesce("component", "class_id").alias("component_id")

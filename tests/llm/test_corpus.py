@@ -55,6 +55,17 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert len(found) == len(rows)
 
 
+def test_pairs_in_a_crowd_of_similar_texts_are_found(spark):
+    # All texts have a similarity of 0.7, and each with one other text 0.79.
+    rng = random.Random(8)
+    passage, rows = sentence(rng, 88), []
+    for pair in range(1000):
+        common = [f"pair{pair}x{k}" for k in range(6)]
+        rows += [(2 * pair + i, " ".join([*passage, *common, *[f"own{pair}x{i}x{k}" for k in range(12)]])) for i in range(2)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
