@@ -7,7 +7,7 @@ and a paragraph is inserted or deleted by adding or subtracting its vector, with
 reading the rest of the document.
 
 The first components are independent hashes of the whole paragraph and decide
-equality.  The others are a sketch: the paragraph is cut into short phrases at
+equality.  The others are a sketch: each paragraph is cut into short phrases at
 places that depend on the words only, and each phrase adds one bit to each of 63
 counters.  The correlation of two documents' counters tells how much they share.
 
@@ -27,8 +27,8 @@ _MODULO = (1 << 61) - 1
 _SPREAD = 1 | 1 << 21 | 1 << 42
 _COUNTER = (1 << 20) - 1
 _COUNTERS = _COUNTER * _SPREAD
-#: A phrase ends with a word that ends in one of these letters or not in a letter.
-PHRASE_END = r"(?<=[^\p{L}]|[nrtuNRTU])[\x20\x09-\x0D]+"
+#: A phrase ends with its paragraph, or with a word that ends in one of these letters or not in a letter.
+PHRASE_END = r"\n|(?<=[^\p{L}\n]|[nrtuNRTU])[\x20\x09\x0B-\x0D]+"
 
 
 def fingerprint(text: Column) -> Column:

@@ -148,8 +148,8 @@ def test_fingerprints_add_up(spark):
     prints = [fingerprints.fingerprint(F.col(c)) for c in "xypq"]
     both = fingerprints.combine(prints[2], prints[3])
     row = rows.select(
-        (F.slice(prints[0], 1, 4) == F.slice(prints[1], 1, 4)).alias("order"),
-        (F.slice(both, 1, 4) == F.slice(prints[0], 1, 4)).alias("sum"),
+        (prints[0] == prints[1]).alias("order"),
+        (both == prints[0]).alias("sum"),
         (fingerprints.combine(both, prints[3], -1) == prints[2]).alias("difference"),
         fingerprints.likeness(prints[0], prints[0]).alias("same"),
         fingerprints.likeness(fingerprints.fingerprint(F.lit(None)), fingerprints.fingerprint(F.lit(""))).alias("empty"),
