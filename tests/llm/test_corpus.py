@@ -216,6 +216,16 @@ def test_toxicity_sees_through_disguise(spark, labelled_rows):
     assert scores == [True, True, True, False, False, False]
 
 
+def test_toxicity_finds_words_in_rows_of_letters(spark, labelled_rows):
+    # Insults made up for the test.
+    rows = labelled_rows.withColumn("text", F.concat(F.lit("you are a "), F.when(F.col("toxic") == 1, "fat ass ").otherwise("kest "), "text"))
+    model = toxicity.learn_toxicity(rows, rows.select("text", F.col("toxic").alias("label")))
+    hidden = ["you are a m o r o n", "you are a  m  o  r  o  n", "kest a s s liller", "kest a$$ liller", "you a r e a kest", "kest! liller 100"]
+    table = spark.createDataFrame(list(enumerate(hidden)), "doc_id long, text string")
+    scores = [r.score >= 0.5 for r in toxicity.score_toxicity(table, model).orderBy("doc_id").collect()]
+    assert scores == [True, True, True, True, False, False]
+
+
 def test_quality_on_unseen_rows(spark, labelled_rows):
     known = texts.labelled_sample(labelled_rows.select("doc_id", "text"), labelled_rows.where("doc_id < 900"), "quality", 500)
     scored = quality.score_quality(labelled_rows.where("doc_id >= 900"), quality.learn_quality(known)).collect()
