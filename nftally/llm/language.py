@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from nftally.llm.texts import map_texts
 
-#: The sample of a language: so many texts, the first characters of each.
-SAMPLE_TEXTS, SAMPLE_CHARS = 100, 240
+#: The sample of a language: so many different texts, and from each so many stretches of so many characters.
+SAMPLE_TEXTS, SAMPLE_STRETCHES, SAMPLE_CHARS = 100, 4, 60
 STRETCH = 128
 UNKNOWN = "und"
 
@@ -112,12 +112,21 @@ def fit(samples: dict[str, str]) -> LanguageModel:
 
 
 def learn_languages(documents: DataFrame) -> LanguageModel:
-    """Fit a model on a bounded sample of the documents with a ``lang``."""
-    first = F.substring("text", 1, SAMPLE_CHARS)
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    """Fit a model on a bounded sample of the documents with a ``lang``.
+
+    Equal texts count once.  A long text gives one stretch from each quarter, at a
+    place that depends on its hash, so that a common opening does not prevail.
+    """
+    part = F.floor(F.length("text") / SAMPLE_STRETCHES).cast("int")
+    place = F.pmod(F.col("hash"), F.greatest(part - SAMPLE_CHARS + 1, F.lit(1))).cast("int") + 1
+    stretches = [F.substring(F.col("text"), part * k + place, F.lit(SAMPLE_CHARS)) for k in range(SAMPLE_STRETCHES)]
+    short = F.length("text") <= SAMPLE_STRETCHES * SAMPLE_CHARS
+    by_hash = Window.partitionBy("lang").orderBy("hash", "text")
     rows = (
         documents.where("lang is not null and length(text) >= 20")
-        .select("lang", first.alias("text"))
+        .select("lang", "text", F.xxhash64("text").alias("hash"))
+        .select("lang", "hash", F.when(short, F.col("text")).otherwise(F.concat_ws(" ", *stretches)).alias("text"))
+        .distinct()
         .withColumn("rank", F.row_number().over(by_hash))
         .where(F.col("rank") <= SAMPLE_TEXTS)
         .collect()

@@ -248,6 +248,17 @@ def test_language_of_unseen_rows(spark):
     assert {r.lang_pred for r in language.identify_languages(odd, nothing).collect()} == {"und"}
 
 
+def test_languages_are_learnt_from_different_texts_beyond_their_openings(spark):
+    # Both languages open with one banner, and one has many copies of a single text.
+    rng, banner = random.Random(4), " ".join(sentence(random.Random(0), 60))
+    endings = {"xx": ["ung", "heit", "lich"], "yy": ["tion", "ment", "eau"]}
+    made = [(" ".join([banner, *[rng.choice(WORDS) + rng.choice(endings[x]) for _ in range(80)]]), x) for x in endings for _ in range(60)]
+    table = spark.createDataFrame(made + [("baran " * 10, "xx")] * 300, "text string, lang string")
+    unseen = [(" ".join(rng.choice(WORDS) + rng.choice(endings[x]) for _ in range(20)), x) for x in endings for _ in range(50)]
+    found = language.identify_languages(spark.createDataFrame(unseen, "text string, lang string"), language.learn_languages(table)).collect()
+    assert np.mean([r.lang == r.lang_pred for r in found]) > 0.95
+
+
 def test_digest_of_fingerprint_is_stable(spark):
     row = spark.range(1).select(fingerprints.as_text(fingerprints.fingerprint(F.lit("x"))).alias("p")).first()
     assert len(row.p) == 16 * (fingerprints.STRONG + fingerprints.SKETCH + 1)
