@@ -1,9 +1,10 @@
 """Main text of web pages, without site templates.
 
 A site repeats its menus, notices and adverts on many pages.  Every element outside
-the article is hashed with all that is in it; Spark counts on how many pages of a
-host each hash occurs, and elements that recur on many pages are deleted before the
-text is taken.  Elements whose tag or name says what they are (menus, footers,
+the article is hashed with all that is in it; Spark counts beside how many different
+articles of a host each hash occurs, and elements that recur beside many are deleted
+before the text is taken.  Articles differ if their longest pieces of text do, the
+element's own left aside, so copies and versions of a page count once.  Elements whose tag or name says what they are (menus, footers,
 forms, comments) go whether they recur or not.
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from nftally.llm.storage import materialize
 
-#: An element is part of the template if this many pages of the host have it, and this share of them.
+#: An element is part of the template if this many different articles of the host have it, and this share of them.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 10, 0.02
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -45,13 +46,15 @@ ENDS = {
 
 
 class _Element:
-    __slots__ = ("tag", "dropped", "article", "parts", "outline")
+    __slots__ = ("tag", "dropped", "article", "parts", "outline", "start", "holds")
 
-    def __init__(self, tag: str, dropped: bool, article: bool):
+    def __init__(self, tag: str, dropped: bool, article: bool, start: int = 0, holds: bool = False):
         self.tag, self.dropped, self.article = tag, dropped, article
         #: What to return if the element stays: (text, whether it is in an article).
         self.parts: list[tuple[str, bool]] = []
         self.outline: list[str] = []
+        #: The number of pieces of text before it, and whether it is or contains an article.
+        self.start, self.holds = start, holds
 
 
 def _named_apart(attributes: list[tuple[str, str | None]], separator: str) -> bool:
@@ -66,11 +69,14 @@ def _named_apart(attributes: list[tuple[str, str | None]], separator: str) -> bo
 
 
 class PageReader(HTMLParser):
-    """Collects a page's text and the hashes of elements outside its article."""
+    """Collects a page's text and the hashes of elements that may be part of a template."""
 
     def __init__(self, template: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
-        self.template, self.hashes = template, set()
+        self.template = template
+        #: Hashes of elements with the range of their pieces of text; those pieces, and whether they are in an article.
+        self.elements: list[tuple[int, int, int]] = []
+        self.pieces: list[tuple[str, bool]] = []
         self.open = [_Element("", False, False)]
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
@@ -88,7 +94,7 @@ class PageReader(HTMLParser):
             # An article may well be called "post comments-open"; a comment is called just that.
             apart = _named_apart(attributes, r"\s+" if begins else r"[^a-z]+")
         top.outline.append(tag)
-        self.open.append(_Element(tag, top.dropped or apart, top.article or begins and not apart))
+        self.open.append(_Element(tag, top.dropped or apart, top.article or begins and not apart, len(self.pieces), begins and not apart))
 
     def handle_endtag(self, tag: str) -> None:
         if any(x.tag == tag for x in self.open[1:]):
@@ -100,20 +106,40 @@ class PageReader(HTMLParser):
         top = self.open[-1]
         top.parts.append((data, top.article))
         top.outline.append(data)
+        if not top.dropped and data.strip():
+            self.pieces.append((" ".join(data.split()), top.article))
 
     def _close(self) -> None:
         element, parent = self.open.pop(), self.open[-1]
         outline = "\x1f".join([element.tag, *element.outline, ""])
         parent.outline.append(outline)
-        if not element.article and element.tag not in UNSEEN and element.tag not in ("html", "body") and outline.strip("\x1f") != element.tag:
+        parent.holds |= element.holds and not element.dropped
+        if not element.dropped and self._may_recur(element) and outline.strip("\x1f") != element.tag:
             key = stable_hash(outline)
-            self.hashes.add(key)
-            element.dropped |= key in self.template
+            self.elements.append((key, element.start, len(self.pieces)))
+            element.dropped = key in self.template
         if not element.dropped:
             parent.parts += element.parts
         if element.tag not in INLINE:
             parent.parts.append((" ", parent.article))
 
+    @staticmethod
+    def _may_recur(element: _Element) -> bool:
+        return not element.article and not element.holds and element.tag not in ("html", "body")
+
+    def surroundings(self) -> tuple[int, set[tuple[int, int]]]:
+        """A hash of the page's longest piece of text, and each element's hash with that of the longest piece outside it.
+
+        Pieces of articles count, or all pieces if the page has no article.
+        """
+        own = [i for i, (_, article) in enumerate(self.pieces) if article] or range(len(self.pieces))
+        longest = sorted(own, key=lambda i: -len(self.pieces[i][0]))
+
+        def outside(start: int, end: int) -> int:
+            return next((stable_hash(self.pieces[i][0]) for i in longest if not start <= i < end), 0)
+
+        return outside(0, 0), {(key, outside(start, end)) for key, start, end in self.elements}
+
     def finish(self, html: str) -> str:
         """Read a page; return its text: that of its articles, or all that stays if it has none."""
         # A tag that the page breaks off in is no text.
@@ -131,14 +157,20 @@ def stable_hash(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
+_OUTLINES = "page long, host string, article long, elements array<struct<element: long, beside: long>>"
+
+
 def _outline_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = []
+        longest, found = [], []
         for html in batch.column(1).to_pylist():
             reader = PageReader()
             reader.finish(html)
-            found.append(sorted(reader.hashes))
-        yield pa.record_batch([batch.column(0), batch.column(2), pa.array(found, pa.list_(pa.int64()))], names=["page", "host", "elements"])
+            article, elements = reader.surroundings()
+            longest.append(article)
+            found.append([{"element": x, "beside": y} for x, y in sorted(elements)])
+        pairs = pa.array(found, pa.list_(pa.struct([("element", pa.int64()), ("beside", pa.int64())])))
+        yield pa.record_batch([batch.column(0), batch.column(2), pa.array(longest, pa.int64()), pairs], names=["page", "host", "article", "elements"])
 
 
 def _text_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,12 +198,12 @@ def main_text(pages: DataFrame) -> DataFrame:
     rows = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), host.alias("host"))
     # Equal pages of a host have equal templates, so their content can be their key.
     rows = rows.withColumn("page", F.xxhash64("host", "html"))
-    outlines = rows.where("html is not null").select("page", "html", "host").mapInArrow(_outline_rows, "page long, host string, elements array<long>")
+    outlines = rows.where("html is not null").select("page", "html", "host").mapInArrow(_outline_rows, _OUTLINES)
     outlines = materialize(outlines)
-    elements = outlines.select("page", "host", F.explode("elements").alias("element"))
-    sizes = outlines.groupBy("host").agg(F.count("*").alias("pages"))
-    repeated = elements.groupBy("host", "element").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
-    template = repeated.join(sizes, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("pages")).select("host", "element")
+    elements = outlines.select("page", "host", F.inline("elements"))
+    sizes = outlines.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("articles"))
+    repeated = elements.select("host", "element", "beside").distinct().groupBy("host", "element").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
+    template = repeated.join(sizes, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("articles")).select("host", "element")
     found = elements.join(template, ["host", "element"]).groupBy("page").agg(F.collect_set("element").alias("template"))
     return rows.join(found, "page", "left").select("page_id", "url", "html", "template").mapInArrow(
         _text_rows, f"page_id {dict(pages.dtypes)['page_id']}, url string, text string, n_chars long"

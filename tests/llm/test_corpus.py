@@ -190,6 +190,14 @@ def test_templates_go_and_articles_stay(spark):
     assert found[3] == "Text 3 here" and found[105] == "Same article" and found[None] == ""
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    # Pages made up for the test.
+    bodies = ["<div><article><p>Same article</p></article></div>", "<div><p>Same text</p><p>without an article</p></div>"]
+    rows = [(20 * k + i, f"http://h{k}.example/{i}", body) for k, body in enumerate(bodies) for i in range(20)]
+    found = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: "Same article" if i < 20 else "Same text without an article" for i in range(40)}
+
+
 @pytest.fixture(scope="module")
 def labelled_rows(spark):
     # Insults and labels made up for the test.
