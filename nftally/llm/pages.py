@@ -1,7 +1,7 @@
 """Main text of web pages, without site templates.
 
-A site repeats its menus, notices and adverts on many pages.  Every element outside
-the article is hashed with all that is in it; Spark counts beside how many different
+A site repeats its menus, notices and adverts on many pages.  Every element is
+hashed with all that is in it, inside articles too; Spark counts beside how many different
 articles of a host each hash occurs, and elements that recur beside many are deleted
 before the text is taken.  Articles differ if their longest pieces of text do, the
 element's own left aside, so copies and versions of a page count once.  Elements whose tag or name says what they are (menus, footers,
@@ -31,6 +31,9 @@ INLINE = frozenset(
 UNSEEN = frozenset("head title script style noscript template iframe object svg math canvas audio video map".split())
 APART = frozenset("nav footer aside form button select textarea menu dialog".split())
 ARTICLE = frozenset(("article", "main"))
+#: Inside an article these, and paragraphs without attributes, go only with what they are in:
+#: many articles have a heading "Summary", a cell "0" or a paragraph "Yes.".
+PIECES = INLINE | frozenset("h1 h2 h3 h4 h5 h6 caption thead tbody tfoot tr td th li dt dd".split())
 #: Words in a class, id or role that name something other than the article.
 NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
@@ -46,15 +49,17 @@ ENDS = {
 
 
 class _Element:
-    __slots__ = ("tag", "dropped", "article", "parts", "outline", "start", "holds")
+    __slots__ = ("tag", "dropped", "article", "parts", "outline", "start", "holds", "piece")
 
-    def __init__(self, tag: str, dropped: bool, article: bool, start: int = 0, holds: bool = False):
+    def __init__(self, tag: str, dropped: bool, article: bool, start: int = 0, holds: bool = False, piece: bool = False):
         self.tag, self.dropped, self.article = tag, dropped, article
         #: What to return if the element stays: (text, whether it is in an article).
         self.parts: list[tuple[str, bool]] = []
         self.outline: list[str] = []
         #: The number of pieces of text before it, and whether it is or contains an article.
         self.start, self.holds = start, holds
+        #: Whether it goes only with what it is in.
+        self.piece = piece
 
 
 def _named_apart(attributes: list[tuple[str, str | None]], separator: str) -> bool:
@@ -94,7 +99,9 @@ class PageReader(HTMLParser):
             # An article may well be called "post comments-open"; a comment is called just that.
             apart = _named_apart(attributes, r"\s+" if begins else r"[^a-z]+")
         top.outline.append(tag)
-        self.open.append(_Element(tag, top.dropped or apart, top.article or begins and not apart, len(self.pieces), begins and not apart))
+        article = top.article or begins and not apart
+        piece = article and (tag in PIECES or tag == "p" and not attributes)
+        self.open.append(_Element(tag, top.dropped or apart, article, len(self.pieces), begins and not apart, piece))
 
     def handle_endtag(self, tag: str) -> None:
         if any(x.tag == tag for x in self.open[1:]):
@@ -125,7 +132,7 @@ class PageReader(HTMLParser):
 
     @staticmethod
     def _may_recur(element: _Element) -> bool:
-        return not element.article and not element.holds and element.tag not in ("html", "body")
+        return not element.holds and not element.piece and element.tag not in ("html", "body")
 
     def surroundings(self) -> tuple[int, set[tuple[int, int]]]:
         """A hash of the page's longest piece of text, and each element's hash with that of the longest piece outside it.
@@ -190,8 +197,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     follow each other in page order with a space between them.
 
     Null, empty and text-free pages have an empty text.  Pages with a null or
-    unusual ``url`` count as pages of one host without a name.  A paragraph of an
-    article is never part of a template, however many pages repeat the article.
+    unusual ``url`` count as pages of one host without a name.  A block inside an
+    article is part of a template only if many otherwise different articles have it;
+    a plain paragraph never is on its own.
     Other columns are ignored.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1)), F.lit(""))

@@ -198,6 +198,14 @@ def test_copies_of_a_page_are_no_template(spark):
     assert found == {i: "Same article" if i < 20 else "Same text without an article" for i in range(40)}
 
 
+def test_boxes_inside_articles_go(spark):
+    # Pages made up for the test.
+    box = '<div class="x7"><p>Buy a boat today</p></div>'
+    rows = [(i, f"http://h.example/{i}", f"<main><article><h2>Summary</h2><p>Story number {i} of this site</p>{box}</article></main>") for i in range(20)]
+    found = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Summary Story number {i} of this site" for i in range(20)}
+
+
 @pytest.fixture(scope="module")
 def labelled_rows(spark):
     # Insults and labels made up for the test.
