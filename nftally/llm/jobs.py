@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nftally.llm import language, mixing, near_duplicates, pages, quality, texts, tokens, top_k, toxicity, training_order
+from nftally.llm import alignment, language, mixing, near_duplicates, pages, quality, resampling, similar_vectors, texts, tokens, top_k, toxicity, training_order
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -74,3 +74,21 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.learn_languages(documents.where(~held))
     found = language.identify_languages(documents.select("doc_id", "text"), model, keep_text=False)
     return found.select("doc_id", held.alias("held_out"), "lang_pred", "score")
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every vector, by a cosine of at least 0.95."""
+    return similar_vectors.link_vectors(_read(spark, folder, "embeddings"))
+
+
+def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """The twentieth of all longer documents that best resembles the benchmark's texts, drawn by importance."""
+    documents = _read(spark, folder, "documents").select("doc_id", "text")
+    weighted = resampling.weigh_documents(documents, _read(spark, folder, "benchmark"), keep_text=False)
+    return resampling.draw_by_weight(weighted).select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    aligned = alignment.align_tokens(_read(spark, folder, "documents"), alignment.tokenizer_files(), keep_groups=False)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
