@@ -6,7 +6,7 @@ bodies cut off in the middle never replace an earlier good one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nftally.functions import ledger as fx
@@ -19,9 +19,19 @@ TIMELINE_BODY = ("data array<struct<id: string, created_at: string, "
                  "public_metrics: struct<retweet_count: long, like_count: long>>>")
 
 
+def whole_json(body: str) -> Column:
+    """Whether a text is one JSON value to its end; an object may repeat a name.
+
+    As the first element of an array, followed by a mark, a cut-off value leaves the array
+    open, and more text after the value changes its elements.
+    """
+    parts = F.from_json(F.concat(F.lit("["), F.col(body), F.lit(',"end"]')), "array<string>")
+    return F.coalesce((F.size(parts) == 2) & (F.element_at(parts, -1) == "end"), F.lit(False))
+
+
 def good_documents(documents: DataFrame, kind: str, schema: str) -> DataFrame:
     """Successfully fetched documents of a kind, with their parsed body in ``doc``."""
-    rows = documents.filter((F.col("kind") == kind) & (F.col("status") == 200) & F.try_parse_json("body").isNotNull())
+    rows = documents.filter((F.col("kind") == kind) & (F.col("status") == 200) & whole_json("body"))
     return rows.withColumn("doc", F.from_json("body", schema))
 
 

@@ -51,6 +51,24 @@ def token_history_lookup(requests: DataFrame, offer_feed: DataFrame, accepts: Da
         "action", "account", "date", "is_sell_offer")
 
 
+def activity_for_accounts(requests: DataFrame, feed: DataFrame, accepts: DataFrame) -> DataFrame:
+    """The activity that answers account requests: all trades of every token the accounts ever traded.
+
+    Three column-pruned passes over the feed find the accept hashes that matter; only offers that
+    carry them are resolved.
+    """
+    account = requests.filter(F.col("kind").isin("account_activity", "account_holdings")).select(F.col("lookup_key").alias("account")).distinct()
+    closed = feed.filter(F.col("accept_offer_hash").isNotNull() & F.col("offer_index").isNotNull())
+    made = closed.join(account, "account", "left_semi").select(F.col("accept_offer_hash").alias("hash"))
+    own_trades = made.union(accepts.join(account, "account", "left_semi").select("hash")).distinct()
+    tokens = closed.join(own_trades.withColumnRenamed("hash", "accept_offer_hash"), "accept_offer_hash", "left_semi").select("nft_token_id").distinct()
+    hashes = closed.join(tokens, "nft_token_id", "left_semi").select("accept_offer_hash").distinct()
+    ids = closed.join(hashes, "accept_offer_hash", "left_semi").select("offer_index").distinct()
+    current = offers.current_offers(feed.join(ids, "offer_index", "left_semi"))
+    named = accepts.join(hashes.withColumnRenamed("accept_offer_hash", "hash"), "hash", "left_semi")
+    return ownership.owner_activity(ownership.trades(named, current))
+
+
 def account_lookup_page(requests: DataFrame, activity: DataFrame) -> DataFrame:
     """The requested page of each account's activity or holdings.
 

@@ -43,9 +43,13 @@ def open_offers(current: DataFrame, denylist: DataFrame | None = None) -> DataFr
 
 
 def offer_state(offers: DataFrame) -> DataFrame:
-    """The current-state table of every offer (``STATE_COLUMNS``)."""
-    cur = current_offers(offers)
-    return cur.select(
+    """The current-state table of every offer (``STATE_COLUMNS``), from the change feed."""
+    return state_of(current_offers(offers))
+
+
+def state_of(current: DataFrame) -> DataFrame:
+    """The same table from offers that are already resolved."""
+    return current.select(
         "offer_index", "tx_hash", "account", "nft_token_id", "issuer", "taxon", "is_sell_offer", "currency",
         "amount_issuer", "date", fx.amount_number("amount").alias("amount_value"), "xrp_amount",
         "accept_offer_hash", "cancel_offer_hash", fx.offer_status().alias("status"),

@@ -19,15 +19,21 @@ from pyspark.sql import functions as F
 from nftally.constants import RUN_HOUR
 from nftally.functions import ledger as fx
 from nftally.operators import leaderboard as lb
-from nftally.operators import pricing
+from nftally.operators import offers as off
+from nftally.operators import pricing, sales
 from nftally.operators import snapshots as snap
 from nftally.operators.common import upsert
-from nftally.plans import hourly_jobs, summaries
+from nftally.plans import hourly_jobs
 from nftally.session import output_root
 from nftally.sources.committed import CommittedFolder
 from nftally.sources.tables import Tables
 
 
+#: What token figures need of a current offer.
+FIGURE_COLUMNS = ["offer_index", *pricing.TOKEN_KEY, "is_sell_offer", "amount", "currency", "xrp_amount",
+                  "accept_offer_hash", "cancel_offer_hash"]
+
+
 def hour_key_of(as_of: datetime) -> str:
     return as_of.strftime("%Y-%m-%d-%H")
 
@@ -114,8 +120,8 @@ def hourly_state_publish(spark: SparkSession, root: str, out: str | None = None,
                          as_of: datetime = RUN_HOUR) -> DataFrame:
     """The hourly run: refresh the stored summaries, and publish every hourly product under one hour.
 
-    Token figures are rebuilt from the feed and written once.  Products come from this
-    rebuild, so a token whose offers have closed has no price any more; the stored
+    The feed is resolved once; prices, volume and sales all come from these current offers
+    and are written once.  Products come from this rebuild, so a token whose offers have closed has no price any more; the stored
     summaries, which keep such tokens, are updated from it too.  Without ``out`` each
     run publishes into a folder of its own.
 
@@ -125,11 +131,13 @@ def hourly_state_publish(spark: SparkSession, root: str, out: str | None = None,
     out = (out or f"{output_root(spark)}/hourly-{uuid.uuid4().hex[:12]}").rstrip("/")
     t = Tables(spark, root)
     key = pricing.TOKEN_KEY
-    prices = rebuild(spark, f"{out}/rebuilt/token_prices", summaries.token_price_summary(spark, root))
-    volume = rebuild(spark, f"{out}/rebuilt/token_volume", summaries.token_volume_summary(spark, root))
+    current = rebuild(spark, f"{out}/rebuilt/offers", off.current_offers(t.offers).select(*FIGURE_COLUMNS))
+    prices = rebuild(spark, f"{out}/rebuilt/token_prices", pricing.token_prices(current, t.denylist))
+    volume = rebuild(spark, f"{out}/rebuilt/token_volume", pricing.token_volume(current))
+    sold = rebuild(spark, f"{out}/rebuilt/token_sales", sales.token_sales(t.accepts, current))
     upsert_stored(spark, f"{out}/summaries/token_prices", prices, key, ["floor_price", "max_buy_offer"])
     upsert_stored(spark, f"{out}/summaries/token_volume", volume, key, ["volume"])
-    upsert_stored(spark, f"{out}/summaries/token_sales", summaries.token_sales_summary(spark, root), key, ["sales"])
+    upsert_stored(spark, f"{out}/summaries/token_sales", sold, key, ["sales"])
     hour = fx.lit_ts(as_of)
     kept_prices = pricing.live_tracked(prices, t.burns, t.registry)
     kept_volume = pricing.live_tracked(volume, t.burns, t.registry)
@@ -138,7 +146,7 @@ def hourly_state_publish(spark: SparkSession, root: str, out: str | None = None,
         "project_prices": pricing.project_prices(kept_prices, hour),
         "project_volume": pricing.project_volume(kept_volume, hour),
         "supply": hourly_jobs.issuer_supply_snapshot(spark, root, as_of),
-        "sales": summaries.sales_total_snapshot(spark, root, as_of),
+        "sales": sales.total_sales(sold, hour),
     }
     written = {}
     hk = hour_key_of(as_of)

@@ -63,11 +63,11 @@ def refresh_tables(spark: SparkSession, root: str, folder: str, seen_before: dat
 
     feed, accepts = landed(t.offers, "written_at"), landed(t.accepts, "written_at")
     quotes = cur.good_quotes(landed(t.payloads, "fetched_at"))
-    current = off.current_offers(feed)
-    # Resolved once: owners follow from the activity, and trades are the widest join of the run.
+    # The feed and its trades are resolved once for all tables.
+    current = rebuild(spark, f"{folder}/resolved_offers", off.current_offers(feed).drop("meta", "memos", "uri"))
     activity = rebuild(spark, f"{folder}/resolved_activity", own.owner_activity(own.trades(accepts, current)))
     results = {
-        "offer_current_state": off.offer_state(feed),
+        "offer_current_state": off.state_of(current),
         "token_price_summary": pricing.token_prices(current, t.denylist),
         "token_volume_summary": pricing.token_volume(current),
         "token_sales_summary": sales.token_sales(accepts, current),

@@ -107,3 +107,12 @@ def test_hourly_run_publishes_the_rebuild(spark, sf0001, scratch_dir):
     publish.write_version(stored.unionByName(ghost), f"{scratch_dir}/summaries/token_prices")
     again = publish.hourly_state_publish(spark, sf0001, scratch_dir).collect()
     assert sorted(again) == sorted(kept)
+
+
+def test_only_whole_json_bodies_count(spark):
+    # Bodies made up for the test: cut off, followed by more text, and with a repeated name.
+    bodies = {'{"a": 1}': True, ' {"a": [1, {"b": "]"}]} \n': True, '{"a": 1, "a": 2}': True, "[]": True, '{"a": 1} {"b"': False,
+              '{"a": 1} {"b": 2}': False, '{"a": 1}, 2': False, '{"a": 1}]': False, '{"a": [1, 2': False, '{"a": "x': False, "": False}
+    rows = spark.createDataFrame([(x,) for x in [*bodies, None]], "body string")
+    found = {r.body: r.good for r in rows.select("body", landed.whole_json("body").alias("good")).collect()}
+    assert found == bodies | {None: False}
