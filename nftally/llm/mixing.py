@@ -83,7 +83,10 @@ def draw_blocks(groups: DataFrame, targets: DataFrame, block_words: int = BLOCK_
     plans = targets.select("source", blocks.alias("blocks"), (passes * blocks + F.least(rest, blocks)).cast("long").alias("slots"))
     first = F.ceil(F.col("group_start") / block_words)
     last = F.ceil((F.col("group_start") + F.col("group_words")) / block_words) - 1
-    numbers = groups.where(last >= first).select("source", F.explode(F.sequence(first, last)).alias("number"))
+    # The groups are few rows that make many slots; a fixed number of partitions keeps them apart.
+    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = groups.where(last >= first).repartition(tasks, "source", "group_start")
+    numbers = dealt.select("source", F.explode(F.sequence(first, last)).alias("number"))
     rounds = F.sequence(F.lit(0), F.ceil(F.col("slots") / F.col("blocks")).cast("int"))
     slots = (
         numbers.join(plans, numbers["source"].eqNullSafe(plans["source"]))

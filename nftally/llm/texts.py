@@ -50,4 +50,4 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: i
     usable = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
     total = max(usable.count(), 1)
     chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(total)) < most) if total > most else usable
-    return documents.join(F.broadcast(chosen), "doc_id").select("text", "label")
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
