@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nftally.llm.components import connected_components
@@ -46,6 +46,8 @@ REACH = 32
 #: deviations of the estimate below the wanted similarity.
 LIKELY = 0.56
 FORESTS = 4
+#: Rows of a table of 64 bits each, by which rows are filtered before a shuffle.
+FILTER_WORDS = 1 << 20
 #: At most so many shingles are known by their frequency; the others count as rare.
 FREQUENT = 100_000
 
@@ -271,6 +273,20 @@ def _confirmed(links: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.mapInArrow(_confirm, "a long, b long")
 
 
+def _probably_among(rows: DataFrame, keys: DataFrame, key: Column) -> DataFrame:
+    """Leave out most rows whose ``key`` is not in the only column of ``keys``, and none whose key is, without a shuffle of rows.
+
+    A bit is set for the hash of every wanted key.  The table of bits has at most
+    ``FILTER_WORDS`` rows however many keys there are, so all executors can have it.
+    """
+    hashed = keys.select(F.xxhash64(keys.columns[0]).alias("hash"))
+    bits = hashed.select(F.expr(f"pmod(hash, {FILTER_WORDS})").alias("_word"), F.expr("shiftleft(1L, cast(shiftrightunsigned(hash, 58) as int))").alias("bit"))
+    table = F.broadcast(bits.groupBy("_word").agg(F.bit_or("bit").alias("_bits")))
+    place = F.shiftrightunsigned(F.xxhash64(key), 58).cast("int")
+    joined = rows.join(table, F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)) == table["_word"])
+    return joined.where(F.getbit("_bits", place) == 1).select(rows.columns)
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """Group ``documents`` (``doc_id`` long, ``text`` string) by near-duplicate text.
 
@@ -290,11 +306,15 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     classes = materialize(comparable.groupBy("set_key", "signature").agg(F.min("doc_id").alias("class_id")))
 
     paths = classes.select("class_id", "signature").mapInArrow(_plant, _PATHS)
+    # A class that is alone in its region of an order has no neighbours there.
+    region = F.substring("path", 1, 8)
+    shared = materialize(paths.groupBy(region.alias("region")).count().where("count > 1").select("region"))
+    paths = _probably_among(paths, shared, region)
     forest = paths.repartitionByRange("path", "doc_id").sortWithinPartitions("path", "doc_id")
     links = materialize(forest.mapInArrow(_neighbours, "a long, b long").distinct())
 
     ends = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(texts.join(ends, "doc_id", "left_semi").mapInArrow(_shingle_rows, "doc_id long, shingles binary").distinct())
+    sets = materialize(_probably_among(texts, ends, F.col("doc_id")).join(ends, "doc_id", "left_semi").mapInArrow(_shingle_rows, "doc_id long, shingles binary").distinct())
     groups = connected_components(_confirmed(links.where("a <> b"), sets))
 
     open_sets = sets.join(links.where("a = b").select(F.col("a").alias("doc_id")), "doc_id", "left_semi")
