@@ -263,6 +263,13 @@ def _links_between(sets: DataFrame) -> DataFrame:
     return small.join(large, F.expr(f"{similar} and {enough}")).select(F.col("s.doc_id").alias("a"), F.col("l.doc_id").alias("b")).distinct()
 
 
+def _of_similar_size(links: DataFrame, signed: DataFrame) -> DataFrame:
+    """Links between sets of which the smaller has at least 0.75 times the size of the larger, as similar sets do."""
+    sizes = signed.groupBy("doc_id").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+    a, b = (sizes.select(F.col("doc_id").alias(x), F.col("least").alias(f"{x}_least"), F.col("most").alias(f"{x}_most")) for x in ("a", "b"))
+    return links.join(a, "a").join(b, "b").where("4 * a_most >= 3 * b_least and 4 * b_most >= 3 * a_least").select("a", "b")
+
+
 def _confirmed(links: DataFrame, sets: DataFrame) -> DataFrame:
     """The links whose full shingle sets are similar enough."""
     pairs = (
@@ -314,8 +321,10 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     links = materialize(forest.mapInArrow(_neighbours, "a long, b long").distinct())
 
     ends = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(_probably_among(texts, ends, F.col("doc_id")).join(ends, "doc_id", "left_semi").mapInArrow(_shingle_rows, "doc_id long, shingles binary").distinct())
-    groups = connected_components(_confirmed(links.where("a <> b"), sets))
+    # Repeated rows go before texts become sets, as sets are several times larger in a shuffle.
+    linked = _probably_among(texts, ends, F.col("doc_id")).join(ends, "doc_id", "left_semi").distinct()
+    sets = materialize(linked.mapInArrow(_shingle_rows, "doc_id long, shingles binary"))
+    groups = connected_components(_confirmed(_of_similar_size(links.where("a <> b"), comparable), sets))
 
     open_sets = sets.join(links.where("a = b").select(F.col("a").alias("doc_id")), "doc_id", "left_semi")
     open_sets = open_sets.join(groups, open_sets["doc_id"] == groups["node"], "left")
