@@ -10,7 +10,7 @@ scheme that splits a very active account over several tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nftally.constants import PAGE_SIZE
@@ -58,6 +58,15 @@ SELECT nft_token_id, owner_address, acquired_at, accept_offer_tx_hash FROM (
   FROM activity WHERE action = 'Acquired') WHERE rn = 1
 """
 
+OWNERSHIP_PERIODS_SQL = ACTIVITY_SQL_BODY + """,
+burnt AS (SELECT nft_token_id, make_timestamp((max(date) + 946684800) * 1000000) AS at FROM burns GROUP BY 1),
+p AS (SELECT accept_offer_tx_hash, nft_token_id, owner_address, timestamp AS held_from,
+             lead(timestamp) OVER (PARTITION BY nft_token_id ORDER BY timestamp, accept_offer_tx_hash DESC) AS next
+      FROM activity WHERE action = 'Acquired')
+SELECT p.* EXCLUDE (next), coalesce(next, CASE WHEN b.at >= held_from THEN b.at END) AS held_until
+FROM p LEFT JOIN burnt b USING (nft_token_id)
+"""
+
 PENDING_ACCEPTS_SQL = f"""
 WITH {CURRENT_OFFERS_SQL}
 SELECT DISTINCT hash, account, date, buy_offer, sell_offer FROM accepts
@@ -93,21 +102,20 @@ def chosen_offers(current: DataFrame) -> DataFrame:
     return latest_per_key(closed, ["accept_offer_hash"], [F.col("is_sell_offer").asc(), F.col("offer_index").asc()])
 
 
-def trades(accepts: DataFrame, current: DataFrame) -> DataFrame:
-    """One row per accept hash that resolves to an offer, with buyer, seller, price and time.
+def parties(is_sell: Column, acceptor: Column, maker: Column) -> tuple[Column, Column]:
+    """Buyer and seller: the acceptor buys from a sell offer and sells to a buy offer."""
+    return F.when(is_sell, acceptor).otherwise(maker), F.when(is_sell, maker).otherwise(acceptor)
 
-    For a sell offer the acceptor buys and the offer's account sells; for a buy offer
-    the roles are reversed.
-    """
+
+def trades(accepts: DataFrame, current: DataFrame) -> DataFrame:
+    """One row per accept hash that resolves to an offer, with buyer, seller, price and time."""
     acc = distinct_accepts(accepts).select("hash", F.col("account").alias("acceptor"), "date")
     offer = with_value(chosen_offers(current)).withColumnRenamed("accept_offer_hash", "hash")
-    sell = F.col("is_sell_offer")
+    buyer, seller = parties(F.col("is_sell_offer"), F.col("acceptor"), F.col("maker"))
     return acc.join(offer.select("hash", "offer_index", "nft_token_id", "issuer", "taxon", "is_sell_offer",
                                  F.col("account").alias("maker"), "v", "currency", "tx_hash"), "hash").select(
         "hash", "offer_index", "nft_token_id", "issuer", "taxon", "is_sell_offer",
-        F.when(sell, F.col("acceptor")).otherwise(F.col("maker")).alias("buyer"),
-        F.when(sell, F.col("maker")).otherwise(F.col("acceptor")).alias("seller"),
-        F.col("v").alias("price"), "currency", fx.ledger_unix("date").alias("time"), "tx_hash",
+        buyer.alias("buyer"), seller.alias("seller"), F.col("v").alias("price"), "currency", fx.ledger_unix("date").alias("time"), "tx_hash",
     )
 
 
@@ -133,6 +141,23 @@ def current_owner(activity: DataFrame) -> DataFrame:
         F.col("o.accept_offer_tx_hash").alias("accept_offer_tx_hash"))
 
 
+def ownership_periods(activity: DataFrame, burns: DataFrame) -> DataFrame:
+    """Who held each token from when until when; ``held_until`` is NULL while the owner still holds it.
+
+    A period ends with the token's next acquisition, the last one with the token's burn.
+    Acquisitions are numbered within their token and each is joined to the next number, so
+    the history of a token that trades very often is not one task's work.
+    """
+    acquired = activity.filter(F.col("action") == "Acquired").select(
+        "accept_offer_tx_hash", "nft_token_id", "owner_address", F.col("timestamp").alias("held_from"))
+    numbered = ordered_positions(acquired, ["nft_token_id"], [F.asc("held_from"), F.desc("accept_offer_tx_hash")])
+    following = numbered.select("nft_token_id", (F.col("position") - 1).alias("position"), F.col("held_from").alias("_next"))
+    burnt = burns.groupBy("nft_token_id").agg(fx.ledger_timestamp(F.max("date")).alias("_burnt"))
+    until = F.coalesce("_next", F.when(F.col("_burnt") >= F.col("held_from"), F.col("_burnt")))
+    return (numbered.join(following, ["nft_token_id", "position"], "left").join(burnt, "nft_token_id", "left")
+            .select("accept_offer_tx_hash", "nft_token_id", "owner_address", "held_from", until.alias("held_until")))
+
+
 def pending_accepts(accepts: DataFrame, current: DataFrame) -> DataFrame:
     """Accepts no current offer carries yet; they wait for a later ownership run."""
     closed = current.filter(F.col("accept_offer_hash").isNotNull()).select(F.col("accept_offer_hash").alias("hash"))

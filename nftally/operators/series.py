@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nftally.constants import DROPS_PER_XRP, HOUR
@@ -54,6 +54,20 @@ FROM project_hours
 """
 
 
+PUBLISHED_GAPS_SQL = f"""
+WITH published AS (
+  SELECT 'collection' AS product, issuer, CAST(NULL AS BIGINT) AS taxon, hour AS published_at FROM collection_hours
+  UNION ALL SELECT 'project', issuer, taxon, written_at FROM project_hours
+  UNION ALL SELECT 'sales', NULL, NULL, written_at FROM sales_hours),
+h AS (SELECT DISTINCT product, issuer, taxon, CAST(epoch(date_trunc('hour', published_at)) AS BIGINT) AS x FROM published),
+n AS (SELECT *, coalesce(lead(x) OVER (PARTITION BY product, issuer, taxon ORDER BY x), {T_EPOCH_SQL} + 3600) AS next
+      FROM h WHERE x <= {T_EPOCH_SQL})
+SELECT product, issuer, taxon, make_timestamp((x + 3600) * 1000000) AS first_hour,
+       make_timestamp((next - 3600) * 1000000) AS last_hour, (next - x) // 3600 - 1 AS hours
+FROM n WHERE next > x + 3600
+"""
+
+
 def hourly_values(published: DataFrame, keys, value: str, first_x: int, last_x: int) -> DataFrame:
     """Per key and whole hour in ``[first_x, last_x]``, the value of the latest object written in that hour."""
     in_range = published.filter((F.col("written_at") >= F.timestamp_seconds(F.lit(first_x)))
@@ -100,3 +114,21 @@ def snapshot_manifest(project_hours: DataFrame) -> DataFrame:
     """Published project price objects listed by hour key, hour, issuer and taxon."""
     return project_hours.select(fx.hour_key("written_at").alias("hour_key"), fx.hour_floor("written_at").alias("hour"),
                                 "issuer", "taxon")
+
+
+def published_gaps(collection_hours: DataFrame, project_hours: DataFrame, sales_hours: DataFrame, as_of: datetime) -> DataFrame:
+    """Runs of hours without a published row between a series' first published hour and ``as_of``.
+
+    Each issuer's snapshots, each project's prices and the sales count are series of their own.
+    """
+    none, end = F.lit(None), int(as_of.timestamp())
+    products = [(collection_hours, "collection", F.col("issuer"), none, "hour"),
+                (project_hours, "project", F.col("issuer"), F.col("taxon"), "written_at"),
+                (sales_hours, "sales", none, none, "written_at")]
+    every = [rows.select(F.lit(name).alias("product"), issuer.cast("string").alias("issuer"), taxon.cast("long").alias("taxon"),
+                         fx.unix_hour(at).alias("x")) for rows, name, issuer, taxon, at in products]
+    hours = every[0].unionByName(every[1]).unionByName(every[2]).filter(F.col("x") <= end).distinct()
+    following = F.lead("x", 1, end + HOUR).over(Window.partitionBy("product", "issuer", "taxon").orderBy("x"))
+    return hours.withColumn("_next", following).filter(F.col("_next") > F.col("x") + HOUR).select(
+        "product", "issuer", "taxon", F.timestamp_seconds(F.col("x") + HOUR).alias("first_hour"),
+        F.timestamp_seconds(F.col("_next") - HOUR).alias("last_hour"), F.expr(f"(_next - x) div {HOUR} - 1").alias("hours"))

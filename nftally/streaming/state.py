@@ -17,14 +17,17 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
-def keep_in_state(stream: DataFrame, checkpoint: str, name: str) -> None:
-    """Process everything landed so far into the state under ``checkpoint`` and stop."""
+def keep_in_state(stream: DataFrame, checkpoint: str, name: str, mode: str = "update") -> None:
+    """Process everything landed so far into the state under ``checkpoint`` and stop.
+
+    Streams whose state feeds another state need ``mode`` append.
+    """
     conf = stream.sparkSession.conf
     before = conf.get(PROVIDER)
     # Keyed state in several variables needs this provider; a query keeps the one it began with.
     conf.set(PROVIDER, ROCKSDB)
     try:
-        query = (stream.writeStream.queryName(name).format("noop").outputMode("update")
+        query = (stream.writeStream.queryName(name).format("noop").outputMode(mode)
                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
         query.awaitTermination()
     finally:
@@ -135,3 +138,56 @@ class TradedVolume(OfferBook):
                         valued += sign * (image[1] is not None)
                         value += sign * (image[1] or 0)
             return accepted, valued, value
+
+
+class ClosedOffers(StatefulProcessor):
+    """The latest image of every offer; puts out which accept took it, and which one no longer does.
+
+    Rows have ``offer_index``, ``seq``, ``hash`` (of the accept, or NULL) and what else is to be
+    passed on.  An accept that an offer no longer names gets the offer's row with ``taken`` false.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.image = handle.getValueState("image", "seq long, hash string")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        newest = max(rows, key=lambda row: row.seq)
+        seq, hash_before = self.image.get() or (None, None)
+        if seq is not None and seq >= newest.seq:
+            return
+        self.image.update((newest.seq, newest.hash))
+        offer = newest.asDict()
+        if hash_before is not None and hash_before != newest.hash:
+            yield Row(**offer | {"hash": hash_before}, taken=False)
+        if newest.hash is not None:
+            yield Row(**offer, taken=True)
+
+
+class Resolutions(StatefulProcessor):
+    """Every accept with the offers that name it: a broker's accept has two, others one.
+
+    Whichever lands first waits here for the other.  Rows are those of :class:`ClosedOffers` as
+    ``offer``, or accepts as ``accept``.
+    """
+
+    def __init__(self, accept: str, offer: str):
+        self.fields = f"accept struct<{accept}>, offers array<struct<{offer}>>"
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.resolution = handle.getValueState("resolution", self.fields)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        accept, offers = self.resolution.get() or (None, [])
+        held = {offer[0]: tuple(offer) for offer in offers}
+        changes = []
+        for row in rows:
+            if row.accept is not None:
+                accept = row.accept.values()
+            else:
+                changes.append(row)
+        for row in sorted(changes, key=lambda row: row.seq):
+            held.pop(row.offer["offer_index"], None)
+            if row.taken:
+                held[row.offer["offer_index"]] = tuple(row.offer.values())
+        self.resolution.update((None if accept is None else tuple(accept), list(held.values())))
+        return iter(())

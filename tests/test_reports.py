@@ -19,6 +19,10 @@ CASES = [
     (report_jobs.project_daily_trades, reports.PROJECT_DAILY_TRADES_SQL),
     (report_jobs.ledger_reconciliation, reports.LEDGER_RECONCILIATION_SQL),
     (report_jobs.collection_overlap, reports.COLLECTION_OVERLAP_SQL),
+    (report_jobs.ownership_periods, ownership.OWNERSHIP_PERIODS_SQL),
+    (report_jobs.broker_matches, reports.BROKER_MATCHES_SQL),
+    (report_jobs.account_portfolios, reports.ACCOUNT_PORTFOLIOS_SQL),
+    (report_jobs.published_gaps, series.PUBLISHED_GAPS_SQL),
 ]
 T0 = datetime(2024, 1, 30, 23, tzinfo=timezone.utc)
 
