@@ -322,7 +322,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
     ends = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     # Repeated rows go before texts become sets, as sets are several times larger in a shuffle.
-    linked = _probably_among(texts, ends, F.col("doc_id")).join(ends, "doc_id", "left_semi").distinct()
+    # An inner join, as Spark would move a semi join in front of the filter and shuffle all texts.
+    linked = _probably_among(texts, ends, F.col("doc_id")).join(ends, "doc_id").distinct()
     sets = materialize(linked.mapInArrow(_shingle_rows, "doc_id long, shingles binary"))
     groups = connected_components(_confirmed(_of_similar_size(links.where("a <> b"), comparable), sets))
 
