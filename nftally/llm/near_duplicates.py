@@ -245,7 +245,7 @@ def _links_between(sets: DataFrame) -> DataFrame:
                     parts.append(one[np.lexsort((one, often))[:short]])
                     rests.append(len(one) - np.arange(short))
                 owner = np.repeat(np.arange(len(found)), [len(x) for x in parts])
-                rows = batch.slice(first, len(found)).take(pa.array(owner))
+                rows = batch.select([0, 1]).slice(first, len(found)).take(pa.array(owner))
                 sizes = np.array([len(x) // 8 for x in found])[owner]
                 columns = [rows.column(0), rows.column(1), pa.array(np.concatenate(parts)), pa.array(sizes), pa.array(np.concatenate(rests))]
                 yield pa.record_batch(columns, names=["doc_id", "component", "shingle", "size", "rest"])
