@@ -12,6 +12,7 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -57,6 +58,17 @@ def test_links_between_vectors_equal_brute_force(spark):
     assert similar_vectors.link_vectors(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block", [4, 512])
+def test_chains_of_links_stay_whole(spark, monkeypatch, block):
+    monkeypatch.setattr(similar_vectors, "BLOCK", block)
+    # Each vector links only with the ones 17 degrees before and after it.
+    angles = np.radians(17 * np.random.default_rng(3).permutation(20))
+    table = spark.createDataFrame([(i, [float(np.cos(x)), float(np.sin(x))]) for i, x in enumerate(angles)], "vec_id long, embedding array<double>")
+    found = similar_vectors.link_vectors(table).collect()
+    assert {r.component_id for r in found} == {0}
+    assert sorted(r.n_links for r in found) == [1, 1] + [2] * 18
+
+
 def test_missing_links_enlarge_the_lists(spark, monkeypatch):
     measured = iter([0.5, 1.0])
     lengths, search = [], similar_vectors._descend
