@@ -158,6 +158,17 @@ def test_alignment_equals_brute_force(spark, monkeypatch):
     assert alignment.align_tokens(table.limit(0), alignment.tokenizer_files()).count() == 0
 
 
+def test_frequent_windows_are_remembered(monkeypatch):
+    monkeypatch.setattr(alignment, "REMEMBERED", 100)
+    aligner = alignment.Aligner(*alignment.tokenizer_files())
+    once = " ".join(f"word{i}" for i in range(300))
+    before, _ = aligner.align([f"the the the {once}", "the the"])
+    monkeypatch.setattr(aligner, "_window", None)
+    after, _ = aligner.align(["the the"])
+    assert len(aligner._known) < 100
+    assert after["groups"] == before["groups"][1:]
+
+
 def test_very_long_disguised_tokens_need_little_memory():
     # A blob made up for the test, as found where binary data lies inside a text.
     costs = np.random.Generator(np.random.PCG64(1)).uniform(1, 5, (28, 28, 28)).tolist()
