@@ -28,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are likelier toxic than not."""
-    labelled = texts.labelled_sample(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), "toxic", toxicity.SAMPLE_DOCUMENTS)
+    labelled = texts.labelled_texts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), "toxic")
     model = toxicity.learn_toxicity(docs, labelled)
     return toxicity.score_toxicity(_with_row(docs), model, keep_text=False).where(F.col("score") < TOXIC).select("row.*")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from nftally.llm import fingerprints, language, mixing, near_duplicates, pages, quality, texts, tokens, top_k, toxicity, training_order
 from nftally.llm.components import connected_components
+from nftally.llm.words import Runs
 
 WORDS = [a + b for a in ("ba", "ke", "li", "mo", "nu", "sa") for b in ("r", "n", "st", "ll", "ck")]
 
@@ -232,6 +233,18 @@ def test_toxicity_sees_through_disguise(spark, labelled_rows):
     assert scores == [True, True, True, False, False, False]
 
 
+def test_toxicity_is_learnt_from_every_label(spark, scratch_dir):
+    # Insults and labels made up for the test; one insult is in 6 of 12000 labelled texts only.
+    rows = [(i, f"baran {'stupid' if i % 4 == 0 else 'kest'} {'moron' if i % 2000 == 1 else 'liller'}", int(i % 4 == 0 or i % 2000 == 1)) for i in range(12000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    known = texts.labelled_texts(table.select("doc_id", "text"), table, "toxic")
+    assert known.count() == len(rows)
+    model = toxicity.learn_toxicity(table, known)
+    term = Runs([b"moron"], toxicity._WORD).hashes()
+    # All six are toxic: the lower end of the interval at 2.5 deviations is 6 / (6 + 2.5 ** 2).
+    assert model.shares[model.terms == term] == pytest.approx(6 / 12.25)
+
+
 def test_toxicity_finds_words_in_rows_of_letters(spark, labelled_rows):
     # Insults made up for the test.
     rows = labelled_rows.withColumn("text", F.concat(F.lit("you are a "), F.when(F.col("toxic") == 1, "fat ass ").otherwise("kest "), "text"))
