@@ -169,6 +169,27 @@ def test_frequent_windows_are_remembered(monkeypatch):
     assert after["groups"] == before["groups"][1:]
 
 
+def test_words_that_came_before_are_not_tokenised_again(monkeypatch):
+    aligner, tokenised = alignment.Aligner(*alignment.tokenizer_files()), []
+    for side in (aligner.a, aligner.b):
+        monkeypatch.setattr(side, "encode", lambda texts, encode=side.encode: tokenised.extend(texts) or encode(texts))
+    first, _ = aligner.align(["one two three", "three two one " * 50])
+    assert sum(map(len, tokenised)) < 60
+    tokenised.clear()
+    again, _ = aligner.align(["one two three"])
+    assert not tokenised and again["groups"] == first["groups"][:1]
+
+
+def test_windows_have_the_tokens_of_their_whole_text():
+    aligner, rng = alignment.Aligner(*alignment.tokenizer_files()), random.Random(4)
+    parts = [" ", " ", " ", "  ", "\n", "\t", "\xa0", "\u3000", "\x1c", "\u200b", "'s", "the", "Word", "42", "...", "é", "\u0301", "数"]
+    made = ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(3000)]
+    columns, _ = aligner.align(made)
+    for text, groups, a, b in zip(made, columns["groups"], aligner.a.encode([f" {x}" for x in made]), aligner.b.encode(made), strict=True):
+        sides = zip(*(x.split("|") for x in groups.split(";")), strict=True)
+        assert [list(map(int, ",".join(x).split(","))) for x in sides] == [a, b], text
+
+
 def test_very_long_disguised_tokens_need_little_memory():
     # A blob made up for the test, as found where binary data lies inside a text.
     costs = np.random.Generator(np.random.PCG64(1)).uniform(1, 5, (28, 28, 28)).tolist()
